@@ -55,3 +55,11 @@ DISCOUNT_BAND = """CASE WHEN discount = 0 THEN 'No Discount'
             WHEN discount > CAST(0.10 AS DOUBLE) AND discount <= CAST(0.20 AS DOUBLE) THEN '11-20%'
             WHEN discount > CAST(0.20 AS DOUBLE) AND discount <= CAST(0.30 AS DOUBLE) THEN '21-30%'
             ELSE '31%+' END"""
+
+
+def whole_half_up(num: str, den: str, num_scale: int = 0) -> str:
+    """``(num / 10**num_scale) / den`` rounded half up to a whole number."""
+    n = f"(CAST({num} AS HUGEINT))"
+    d = f"(CAST({den} AS HUGEINT) * {10 ** num_scale})"
+    return (f"(CASE WHEN {d} = 0 THEN NULL ELSE "
+            f"CAST(floor((2 * {n} + {d}) / (2 * {d})) AS BIGINT) END)")

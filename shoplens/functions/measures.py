@@ -104,3 +104,20 @@ def orders(c: str = "transaction_id") -> Column:
 
 def rows() -> Column:
     return F.count(F.lit(1))
+
+
+def div_half_up(num: Column, den: Column) -> Column:
+    """Integer ``num / den`` rounded half up (toward +inf on ties); null if ``den`` is 0.
+
+    This is the rounding of a dashboard's whole-number figures, where -2.5
+    becomes -2 rather than -3.
+    """
+    n = F.when(den < 0, -num).otherwise(num) * 2 + F.abs(den)
+    d = F.abs(den) * 2
+    floor_q = F.call_function("div", n - F.pmod(n, d), d)
+    return F.when(den == 0, F.lit(None).cast("long")).otherwise(floor_q)
+
+
+def whole_half_up(num: Column, den: Column, num_scale: int = 0) -> Column:
+    """``(num / 10**num_scale) / den`` rounded half up to a whole number (long)."""
+    return div_half_up(num.cast("long"), den.cast("long") * F.lit(10 ** num_scale))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import sales
+from shoplens.operators import customers, dashboard, enrich, quality, sales, sensors
 from shoplens.sources.tables import SourceTables
 
 
@@ -70,3 +70,174 @@ def quarterly_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_summary(_tables(spark, folder).purchases)
+
+
+# Customers and products ----------------------------------------------------
+
+def segment_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.segment_performance(t.purchases, t.customers)
+
+
+def top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.top_products(t.purchases, t.products, n)
+
+
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.cohort_revenue(t.purchases, t.customers)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.customer_lifetime_value(t.purchases, t.customers, n)
+
+
+def customer_360(spark: SparkSession, folder: str,
+                 as_of: str = "2024-12-31 12:00:00") -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.customer_360(t.customers, t.purchases, as_of)
+
+
+# Sensors and warehouses ------------------------------------------------------
+
+def warehouse_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return sensors.warehouse_performance(t.purchases, t.sensor_events)
+
+
+def warehouse_performance_literal(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return sensors.warehouse_performance_literal(t.purchases, t.sensor_events)
+
+
+def sensor_alert_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.sensor_alert_stats(_tables(spark, folder).sensor_events)
+
+
+def realtime_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.realtime_alerts(_tables(spark, folder).sensor_events)
+
+
+def flag_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.flag_sensor_alerts(_tables(spark, folder).sensor_events)
+
+
+def sensor_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.sensor_flag_audit(_tables(spark, folder).sensor_events)
+
+
+def sensor_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.sensor_kpis(_tables(spark, folder).sensor_events)
+
+
+def alert_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.alert_rate_by_type(_tables(spark, folder).sensor_events)
+
+
+def warehouse_alert_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.warehouse_alert_matrix(_tables(spark, folder).sensor_events)
+
+
+# Row-level enrichment --------------------------------------------------------
+
+def price_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return enrich.price_transactions(t.purchases, t.products)
+
+
+def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.calendar_columns(_tables(spark, folder).purchases)
+
+
+def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return enrich.enrich_transactions(t.purchases, t.customers, t.products)
+
+
+# Data quality ------------------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, folder: str,
+                        as_of: str = "2024-12-31 12:00:00") -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.data_quality_report(t.purchases, t.customers, t.sensor_events, as_of)
+
+
+# Dashboard -------------------------------------------------------------------
+
+def dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.dash_kpis(t.purchases, t.sensor_events)
+
+
+def dash_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_monthly(_tables(spark, folder).purchases)
+
+
+def dash_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_categories(_tables(spark, folder).purchases)
+
+
+def dash_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_regions(_tables(spark, folder).purchases)
+
+
+def dash_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_payment(_tables(spark, folder).purchases)
+
+
+def dash_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_devices(_tables(spark, folder).purchases)
+
+
+def dash_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_hourly(_tables(spark, folder).purchases)
+
+
+def dash_status(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_status(_tables(spark, folder).purchases)
+
+
+def dash_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_sensor_summary(_tables(spark, folder).sensor_events)
+
+
+def dash_warehouse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_warehouse_alerts(_tables(spark, folder).sensor_events)
+
+
+def dash_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_warehouses(_tables(spark, folder).purchases)
+
+
+def dash_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.dash_segments(t.purchases, t.customers)
+
+
+def dash_discount_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dash_discount_buckets(_tables(spark, folder).purchases, spark)
+
+
+def cumulative_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.cumulative_revenue_series(_tables(spark, folder).purchases)
+
+
+def category_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.category_leaderboard(_tables(spark, folder).purchases)
+
+
+def revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.revenue_share(t.purchases, t.customers)
+
+
+def segment_trend_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.segment_trend_allocation(t.purchases, t.customers)
+
+
+def customer_segment_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.customer_segment_kpis(t.purchases, t.customers)
