@@ -26,7 +26,7 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -42,6 +42,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        # In one process, listing a partitioned table's folders with a Spark
+        # job costs more than listing them directly; on a cluster the
+        # distributed listing of thousands of folders is kept.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
