@@ -198,3 +198,52 @@ FROM customers c LEFT JOIN b ON c.customer_id = b.customer_id
 
 
 CUSTOMER_360_SQL = customer_360_sql()
+
+
+# --------------------------------------------------------------------------
+# Approximate reach from mergeable sketches
+
+#: HyperLogLog precision: 2**14 registers, about 0.8% standard error and
+#: 16 KiB per sketch. Small counts are kept exactly by the sketch.
+SKETCH_LG_K = 14
+
+
+def monthly_customer_sketches(tx: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of completed-order customers per stored month.
+
+    Sketches are built with partial aggregation (each task sketches its own
+    rows, then the small sketches are merged), so a hot customer costs
+    nothing extra. They can be stored and merged later into any set of
+    months without rereading the orders.
+    """
+    return (m.completed(tx).groupBy("yr", "mn")
+            .agg(F.hll_sketch_agg("customer_id", lg_k).alias("customers_sketch")))
+
+
+def approx_monthly_unique_customers(tx: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct buyers per month and per the month's year.
+
+    The year figure merges the monthly sketches of that year (a sketch
+    union), it does not add months up.
+    """
+    sketches = monthly_customer_sketches(tx, lg_k)
+    yearly = (sketches.groupBy(F.col("yr").alias("_yr"))
+              .agg(F.hll_union_agg("customers_sketch", True).alias("year_sketch")))
+    # One row per year on the right, one per month on the left.
+    return (sketches.join(yearly, F.col("yr").eqNullSafe(F.col("_yr")))
+            .select("yr", "mn",
+                    F.hll_sketch_estimate("customers_sketch").alias("unique_customers"),
+                    F.hll_sketch_estimate("year_sketch").alias("year_unique_customers")))
+
+
+#: Exact counts the estimates approximate (DuckDB, over the source tables).
+EXACT_MONTHLY_UNIQUE_CUSTOMERS_SQL = f"""
+WITH monthly AS (
+  SELECT yr, mn, count(DISTINCT customer_id) AS unique_customers
+  FROM purchases WHERE {q.COMPLETED} GROUP BY yr, mn),
+yearly AS (
+  SELECT yr, count(DISTINCT customer_id) AS year_unique_customers
+  FROM purchases WHERE {q.COMPLETED} GROUP BY yr)
+SELECT m.yr, m.mn, m.unique_customers, y.year_unique_customers
+FROM monthly m JOIN yearly y ON m.yr IS NOT DISTINCT FROM y.yr
+"""

@@ -94,6 +94,10 @@ def customer_lifetime_value(spark: SparkSession, folder: str, n: int = 15) -> Da
     return customers.customer_lifetime_value(t.purchases, t.customers, n)
 
 
+def approx_monthly_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.approx_monthly_unique_customers(_tables(spark, folder).purchases)
+
+
 def customer_360(spark: SparkSession, folder: str,
                  as_of: str = "2024-12-31 12:00:00") -> DataFrame:
     t = _tables(spark, folder)
