@@ -70,3 +70,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/shoplens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder if it has no folder yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/shoplens/rdd-checkpoints"
+    sc.setCheckpointDir(path)
+    return path
