@@ -233,8 +233,9 @@ def dash_discount_buckets(tx: DataFrame, spark: SparkSession | None = None) -> D
     bands so empty bands show as zero.
     """
     spark = spark or tx.sparkSession
-    bands = spark.createDataFrame([(i, b) for i, b in enumerate(DISCOUNT_BANDS)],
-                                  "_pos int, bucket string")
+    band_rows = F.array(*[F.struct(F.lit(i).alias("_pos"), F.lit(b).alias("bucket"))
+                          for i, b in enumerate(DISCOUNT_BANDS)])
+    bands = spark.range(1).select(F.inline(band_rows))
     agg = (m.completed(tx).groupBy(discount_band().alias("bucket"))
            .agg(m.rows().alias("_rows"), _cents()))
     return (bands.join(agg, "bucket", "left")
