@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as q
 from shoplens.functions import measures as m
-from shoplens.operators.sales import _as_of_text
+from shoplens.functions.clock import as_of_text
 
 
 def per_customer(tx: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def customer_360(cust: DataFrame, tx: DataFrame, as_of="2024-12-31 12:00:00") ->
     measures. Recency is in days from the UTC date of the last purchase to
     the date of ``as_of``; it is negative for purchases after ``as_of``.
     """
-    as_of_date = F.to_date(F.lit(_as_of_text(as_of)).cast("timestamp"))
+    as_of_date = F.to_date(F.lit(as_of_text(as_of)).cast("timestamp"))
     return (cust.join(per_customer(tx), "customer_id", "left")
             .select("customer_id", "name", "email", "age", "gender", "region", "city",
                     "segment", "loyalty_score", "join_date",
@@ -192,7 +192,7 @@ WITH b AS (
 SELECT c.*, coalesce(b.total_orders, 0) AS total_orders, b.total_items, b.lifetime_value,
        b.avg_order_value, b.last_purchase,
        CAST(date_diff('day', CAST(b.last_purchase AT TIME ZONE 'UTC' AS DATE),
-                      CAST(TIMESTAMP '{_as_of_text(as_of)}' AS DATE)) AS INTEGER) AS days_since_last_purchase
+                      CAST(TIMESTAMP '{as_of_text(as_of)}' AS DATE)) AS INTEGER) AS days_since_last_purchase
 FROM customers c LEFT JOIN b ON c.customer_id = b.customer_id
 """
 

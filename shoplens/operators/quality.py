@@ -10,12 +10,10 @@ join.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.sales import _as_of_text
+from shoplens.functions.clock import as_of_text
 
 #: Check names in report order, exactly as the report prints them.
 CHECKS = [
@@ -30,7 +28,7 @@ CHECKS = [
 def data_quality_report(tx: DataFrame, cust: DataFrame, sens: DataFrame,
                         as_of="2024-12-31 12:00:00") -> DataFrame:
     """Five rows: each check's name and its number of offending rows."""
-    as_of_ts = F.lit(_as_of_text(as_of)).cast("timestamp")
+    as_of_ts = F.lit(as_of_text(as_of)).cast("timestamp")
     single = tx.agg(
         F.count_if(F.col("transaction_id").isNull()).alias(CHECKS[0]),
         F.count_if(F.col("total_amount") < 0).alias(CHECKS[1]),
@@ -57,7 +55,7 @@ def data_quality_report(tx: DataFrame, cust: DataFrame, sens: DataFrame,
 
 
 def data_quality_report_sql(as_of="2024-12-31 12:00:00") -> str:
-    ts = _as_of_text(as_of)
+    ts = as_of_text(as_of)
     return f"""
 SELECT * FROM (VALUES
   (0, 'Null transaction_ids', (SELECT count(*) FROM purchases WHERE transaction_id IS NULL)),

@@ -13,13 +13,12 @@ returns over the source tables; the tests compare the two.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as q
 from shoplens.functions import measures as m
+from shoplens.functions.clock import day_start
 from shoplens.functions.rules import discount_band
 
 
@@ -163,18 +162,6 @@ FROM lagged ORDER BY yr NULLS FIRST, quarter NULLS FIRST
 """
 
 
-def _as_of_text(as_of) -> str:
-    if isinstance(as_of, _dt.datetime):
-        return as_of.strftime("%Y-%m-%d %H:%M:%S")
-    return str(as_of)
-
-
-def day_start(as_of, days_back: int) -> str:
-    """Midnight (UTC) of ``days_back`` days before the date of ``as_of``, as text."""
-    moment = _dt.datetime.fromisoformat(_as_of_text(as_of).replace("Z", ""))
-    return (moment.date() - _dt.timedelta(days=days_back)).strftime("%Y-%m-%d 00:00:00")
-
-
 def revenue_5min_windows(tx: DataFrame, as_of="2024-12-31 12:00:00",
                          lookback_days: int = 1) -> DataFrame:
     """Completed orders and revenue in epoch-aligned 5-minute buckets.

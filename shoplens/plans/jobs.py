@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions.clock import day_start
 from shoplens.operators import quality
 from shoplens.plans import export, maintenance as mt, warehouse as whs
 from shoplens.session import run_dir
@@ -139,7 +140,6 @@ RELOAD_PURCHASE_PARTITIONS_SQL = reload_purchase_partitions_sql()
 
 
 def merge_complete_pending_sql(as_of: str = "2024-12-31 12:00:00", days: int = 2) -> str:
-    from shoplens.operators.sales import day_start
     cols = ", ".join(f"p.{c}" if c != "status" else
                      "CASE WHEN k.transaction_id IS NOT NULL THEN 'Completed' ELSE p.status END AS status"
                      for c in mt.PURCHASE_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 import os
 import datetime as dt
 
@@ -23,6 +24,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "shoplens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-tests-"))
     yield session
 
 
