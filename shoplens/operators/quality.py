@@ -27,31 +27,32 @@ CHECKS = [
 
 def data_quality_report(tx: DataFrame, cust: DataFrame, sens: DataFrame,
                         as_of="2024-12-31 12:00:00") -> DataFrame:
-    """Five rows: each check's name and its number of offending rows."""
+    """Five rows: each check's name and its number of offending rows.
+
+    The four purchases checks come from one scan: rows are counted per
+    customer id (combined map-side, so the hot customer costs one row per
+    task), that small result is left-joined to the customers once, and the
+    counts are summed, with unmatched ids counted as orphans.
+    """
     as_of_ts = F.lit(as_of_text(as_of)).cast("timestamp")
-    single = tx.agg(
-        F.count_if(F.col("transaction_id").isNull()).alias(CHECKS[0]),
-        F.count_if(F.col("total_amount") < 0).alias(CHECKS[1]),
-        F.count_if(F.col("ts") > as_of_ts).alias(CHECKS[2]))
-    per_id = tx.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
-    null_ids = per_id.filter(F.col("customer_id").isNull())
-    unknown = per_id.filter(F.col("customer_id").isNotNull()).join(
-        cust.select("customer_id"), "customer_id", "left_anti")
-    orphans = null_ids.unionByName(unknown).agg(
-        F.coalesce(F.sum("_rows"), F.lit(0).cast("long")).alias(CHECKS[3]))
-    co2 = sens.agg(F.count_if((F.col("sensor_type") == "CO2") & (F.col("value") < 0))
-                   .alias(CHECKS[4]))
-    counts = [single.select(F.lit(i).alias("_pos"), F.lit(name).alias("check_name"),
-                            F.col(f"`{name}`").alias("bad_rows"))
-              for i, name in enumerate(CHECKS[:3])]
-    counts.append(orphans.select(F.lit(3).alias("_pos"), F.lit(CHECKS[3]).alias("check_name"),
-                                 F.col(f"`{CHECKS[3]}`").alias("bad_rows")))
-    counts.append(co2.select(F.lit(4).alias("_pos"), F.lit(CHECKS[4]).alias("check_name"),
-                             F.col(f"`{CHECKS[4]}`").alias("bad_rows")))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("_pos").drop("_pos")
+    per_id = tx.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("transaction_id").isNull()).alias("_null_ids"),
+        F.count_if(F.col("total_amount") < 0).alias("_negative"),
+        F.count_if(F.col("ts") > as_of_ts).alias("_future"))
+    known = cust.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    checked = per_id.join(known, "customer_id", "left")
+    zero = F.lit(0).cast("long")
+    totals = checked.agg(
+        F.coalesce(F.sum("_null_ids"), zero).alias("c0"),
+        F.coalesce(F.sum("_negative"), zero).alias("c1"),
+        F.coalesce(F.sum("_future"), zero).alias("c2"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), zero).alias("c3"))
+    co2 = sens.agg(F.count_if((F.col("sensor_type") == "CO2") & (F.col("value") < 0)).alias("c4"))
+    # Two one-row aggregates side by side, then one row per check.
+    both = totals.crossJoin(co2)
+    pairs = ", ".join(f"'{name}', c{i}" for i, name in enumerate(CHECKS))
+    return both.selectExpr(f"stack({len(CHECKS)}, {pairs}) AS (check_name, bad_rows)")
 
 
 def data_quality_report_sql(as_of="2024-12-31 12:00:00") -> str:
