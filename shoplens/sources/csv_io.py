@@ -17,14 +17,16 @@ from shoplens import schemas
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 #: Options that make text survive a write and a read unchanged: no trimming
-#: of leading or trailing spaces, quoting of values with commas, quotes or
-#: line breaks, and an explicit empty-string marker distinct from null.
+#: of leading or trailing spaces, and values with commas, quotes or line
+#: breaks quoted the standard way (a quote inside is doubled).
 _ROUND_TRIP = {
     "header": "true",
     "encoding": "UTF-8",
     "timestampFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "quote": '"',
+    "escape": '"',
 }
 
 

@@ -61,3 +61,16 @@ def test_bucketed_tables_load_reload_and_update(spark, tmp_path):
     files = [f for _, _, fs in os.walk(wh.location.replace("file:", "")) for f in fs
              if f.endswith(".orc")]
     assert files and all("snappy" in f for f in files)
+
+
+def test_csv_export_quotes_the_standard_way(spark, tmp_path):
+    # Made-up text with a comma, quotes, a line break, padding and a null.
+    df = spark.createDataFrame([("a,b", 'say "hi"', "two\nlines", " pad ", None)],
+                               "c1 string, c2 string, c3 string, c4 string, c5 string")
+    path = str(tmp_path / "out")
+    csv_io.csv_export(df, path)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert '"a,b"' in text and '"say ""hi"""' in text
+    back = csv_io.read_csv_export(spark, path, df.schema).collect()
+    assert [tuple(r) for r in back] == [("a,b", 'say "hi"', "two\nlines", " pad ", None)]
