@@ -247,3 +247,18 @@ yearly AS (
 SELECT m.yr, m.mn, m.unique_customers, y.year_unique_customers
 FROM monthly m JOIN yearly y ON m.yr IS NOT DISTINCT FROM y.yr
 """
+
+
+def reach_over_months(sketches: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """Approximate distinct buyers over any set of (year, month) pairs.
+
+    Merges the stored monthly sketches of :func:`monthly_customer_sketches`;
+    the orders are not read again. One row: ``months`` (how many of the
+    requested months have a sketch) and ``unique_customers``.
+    """
+    wanted = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(mo).alias("m")) for y, mo in months])
+    chosen = sketches.filter(F.array_contains(wanted, F.struct(F.col("yr").alias("y"),
+                                                               F.col("mn").alias("m"))))
+    return (chosen.agg(F.count(F.lit(1)).alias("months"),
+                       F.hll_union_agg("customers_sketch", True).alias("_sketch"))
+            .select("months", F.hll_sketch_estimate("_sketch").alias("unique_customers")))

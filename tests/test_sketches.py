@@ -8,6 +8,7 @@ import pytest
 
 from shoplens.operators import customers
 from shoplens.plans import reports
+from shoplens.sources.tables import SourceTables
 from tests.conftest import duck
 
 
@@ -40,3 +41,16 @@ def test_year_merges_months_instead_of_adding(spark):
     out = {(r["yr"], r["mn"]): (r["unique_customers"], r["year_unique_customers"])
            for r in customers.approx_monthly_unique_customers(tx).collect()}
     assert out == {(2024, 1): (2, 2), (2024, 2): (2, 2)}
+
+
+def test_any_set_of_months_rolls_up_from_stored_sketches(spark, root):
+    folder = os.path.join(root, "sf0.01")
+    sketches = customers.monthly_customer_sketches(SourceTables(spark, folder).purchases)
+    months = [(2023, 11), (2023, 12), (2024, 1), (2024, 6)]
+    row = customers.reach_over_months(sketches, months).collect()[0]
+    in_list = " OR ".join(f"(yr = {y} AND mn = {m})" for y, m in months)
+    exact = duck(folder).execute(
+        f"SELECT count(DISTINCT customer_id) FROM purchases "
+        f"WHERE status = 'Completed' AND ({in_list})").fetchall()[0][0]
+    assert row["months"] == 4
+    assert _close(row["unique_customers"], exact), (row, exact)
