@@ -49,3 +49,19 @@ def test_year_filter_prunes_partitions_of_the_loaded_fact(spark):
     plan = executed(df)
     assert "PartitionFilters: [isnotnull(yr" in plan and "(yr#" in plan
     assert [tuple(r) for r in df.collect()] == [(2024, 3, 2.0, 1, 2.0)]
+
+
+def test_time_window_lower_bound_is_pushed_into_the_scan(spark, root):
+    plan = executed(reports.revenue_5min_windows(spark, os.path.join(root, "sf0.001")))
+    assert "GreaterThanOrEqual(ts,2024-12-30 00:00:00.0)" in plan
+
+
+def test_warehouse_report_never_joins_raw_facts(spark, root):
+    df = reports.warehouse_performance(spark, os.path.join(root, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join LeftOuter")
+    below = plan[join_at:]
+    # Both sides of the join are aggregates: the first operator under each
+    # branch is an Aggregate (possibly behind a projection).
+    assert below.count("Aggregate") >= 2
+    assert "Join" not in below[len("Join LeftOuter"):]
