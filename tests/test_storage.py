@@ -50,6 +50,12 @@ def test_bucketed_tables_load_reload_and_update(spark, tmp_path):
     wh = whs.new_warehouse(spark, buckets=whs.WAREHOUSE_BUCKETS)
     whs.load_star_schema(wh, {"purchases": tx}, [mt.FACT])
     assert wh.table(mt.FACT).count() == 4
+    # One file per partition folder and bucket: rows were clustered by both.
+    fact_dir = wh.location.replace("file:", "") + "/" + mt.FACT
+    written = [f for _, _, fs in os.walk(fact_dir) for f in fs if f.endswith(".orc")]
+    cells = tx.select("region", "category", "yr", "mn",
+                      F.pmod(F.hash("customer_id"), F.lit(16))).distinct().count()
+    assert len(written) == cells
     assert mt.complete_stale_pending(wh) == 2
     status = {r["transaction_id"]: r["status"] for r in wh.table(mt.FACT).collect()}
     assert status == {"A": "Completed", "B": "Completed", "C": "Pending", "D": "Completed"}
