@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 64
+#: Samples found in one pass over the words; more make the generated code too long to be compiled.
+PASS = 32
 _UNIT = 2.0 ** -32
 
 
@@ -22,7 +24,7 @@ def _uniform(bits: Column) -> tuple[Column, Column]:
 
 
 def _sample_keys(word: Column, sample: int, log_weights: list[Column]) -> list[Column]:
-    """The word's sampling key for each of its weights; the least key of a text is its sample.
+    """The hashed word's sampling key for each of its weights; the least key of a text is its sample.
 
     With r and c from Gamma(2, 1) and b uniform, the weight is rounded down
     to a step t = floor(ln(w) / r + b) and the key is ln(c) - r (t - b + 1).
@@ -52,13 +54,15 @@ def fingerprints(texts: DataFrame, keys: list[str], columns: list[str], samples:
     # The logarithm of a weight of 0 is null, which no minimum takes.
     weights = [F.log(F.nullif(F.col(f"_n{i}"), F.lit(0))).alias(f"_w{i}") for i in range(len(columns))]
     weighted = words.select(*keys, "_word", *weights)
-    least = []
-    for j in range(samples):
-        for i, key in enumerate(_sample_keys(F.col("_word"), j, [F.col(f"_w{i}") for i in range(len(columns))])):
-            least.append(F.min(key).alias(f"_s{i}_{j}"))
+    passes = F.explode(F.sequence(F.lit(0), F.lit(-(-samples // PASS) - 1)))
+    seeded = weighted.withColumn("_pass", passes).withColumn("_word", F.xxhash64("_word", "_pass"))
+    least = [F.min(key).alias(f"_s{i}_{j}") for j in range(min(samples, PASS)) for i, key in enumerate(
+        _sample_keys(F.col("_word"), j, [F.col(f"_w{i}") for i in range(len(columns))]))]
     short = lambda c: F.xxhash64(c).bitwiseAND(0xFFFFFFFF)
-    return weighted.groupBy(*keys).agg(*least).select(
-        *keys, *[F.array(*[short(f"_s{i}_{j}") for j in range(samples)]).alias(c) for i, c in enumerate(columns)])
+    parts = seeded.groupBy(*keys, "_pass").agg(*least).select(*keys, F.struct("_pass", *[
+        F.array(*[short(f"_s{i}_{j}") for j in range(min(samples, PASS))]).alias(f"_f{i}") for i in range(len(columns))]).alias("_part"))
+    return parts.groupBy(*keys).agg(F.array_sort(F.collect_list("_part")).alias("_parts")).select(
+        *keys, *[F.slice(F.flatten(F.col(f"_parts._f{i}")), 1, samples).alias(c) for i, c in enumerate(columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:
