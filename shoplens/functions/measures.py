@@ -57,6 +57,11 @@ def div_half_away(num: Column, den: Column) -> Column:
             .when(negative, -q).otherwise(q))
 
 
+def wide(c: Column) -> Column:
+    """A whole number with room for 38 digits, for the few products taken once per group."""
+    return c.cast("decimal(38,0)")
+
+
 def rounded_quotient(num: Column, den: Column, places: int = 2,
                      num_scale: int = 0, den_scale: int = 0) -> Column:
     """``(num / 10**num_scale) / (den / 10**den_scale)`` rounded to ``places``.
@@ -66,9 +71,9 @@ def rounded_quotient(num: Column, den: Column, places: int = 2,
     """
     up = den_scale + places
     common = min(up, num_scale)
-    n = num.cast("long") * F.lit(10 ** (up - common)) if up > common else num.cast("long")
+    n = wide(num) * F.lit(10 ** (up - common)) if up > common else wide(num)
     down = num_scale - common
-    d = den.cast("long") * F.lit(10 ** down) if down else den.cast("long")
+    d = wide(den) * F.lit(10 ** down) if down else wide(den)
     return as_amount(div_half_away(n, d), places)
 
 
@@ -84,7 +89,7 @@ def avg_money(c: str | Column = "total_amount", places: int = 2) -> Column:
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
     """``part * 100 / whole`` rounded half away from zero."""
-    return rounded_quotient(part.cast("long") * 100, whole, places)
+    return rounded_quotient(wide(part) * 100, whole, places)
 
 
 def round_units(unit_col: Column, scale: int, places: int) -> Column:
@@ -120,4 +125,4 @@ def div_half_up(num: Column, den: Column) -> Column:
 
 def whole_half_up(num: Column, den: Column, num_scale: int = 0) -> Column:
     """``(num / 10**num_scale) / den`` rounded half up to a whole number (long)."""
-    return div_half_up(num.cast("long"), den.cast("long") * F.lit(10 ** num_scale))
+    return div_half_up(wide(num), wide(den) * F.lit(10 ** num_scale))

@@ -262,3 +262,35 @@ def reach_over_months(sketches: DataFrame, months: list[tuple[int, int]]) -> Dat
     return (chosen.agg(F.count(F.lit(1)).alias("months"),
                        F.hll_union_agg("customers_sketch", True).alias("_sketch"))
             .select("months", F.hll_sketch_estimate("_sketch").alias("unique_customers")))
+
+
+def customer_retention(tx: DataFrame) -> DataFrame:
+    """Share of customers who order again in each month after their first, by month of first order.
+
+    Orders are reduced to one row per customer and month before the first
+    month is looked up, so a customer with very many orders weighs no more
+    than the number of months.
+    """
+    number = F.col("yr") * 12 + F.col("mn") - 1
+    months = (m.completed(tx).filter(F.col("customer_id").isNotNull() & number.isNotNull())
+              .select("customer_id", number.alias("month")).distinct())
+    firsts = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = firsts.groupBy("cohort").agg(m.rows().alias("cohort_size"))
+    active = (months.join(firsts, "customer_id")
+              .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(m.rows().alias("active_customers")))
+    label = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return active.join(sizes, "cohort").select(
+        label.alias("cohort_month"), F.col("months_since").cast("int").alias("months_since"), "cohort_size", "active_customers",
+        m.percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT customer_id, yr * 12 + mn - 1 AS month FROM purchases
+                WHERE status = 'Completed' AND customer_id IS NOT NULL AND yr IS NOT NULL AND mn IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY 1)
+SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_month, CAST(month - cohort AS INTEGER) AS months_since,
+       any_value(n) AS cohort_size, count(*) AS active_customers,
+       CAST((count(*) * 20000 + any_value(n)) // (2 * any_value(n)) AS DOUBLE) / 100 AS retention_pct
+FROM months JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""

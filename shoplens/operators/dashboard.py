@@ -361,10 +361,36 @@ def segment_trend_allocation(tx: DataFrame, cust: DataFrame) -> DataFrame:
         F.sum("_cents").over(Window.partitionBy()).alias("_all_cents"))
     return (months.crossJoin(segments)
             .select("month", "segment",
-                    m.whole_half_up(F.col("_month_orders") * F.col("_seg_cents"),
+                    m.whole_half_up(m.wide(F.col("_month_orders")) * F.col("_seg_cents"),
                                     F.col("_all_cents")).alias("est_orders")))
 
 
+def segment_monthly_orders(tx: DataFrame, cust: DataFrame) -> DataFrame:
+    """Completed orders per month and customer segment, counted exactly.
+
+    Has the rows of :func:`segment_trend_allocation`, to set beside its
+    estimates: every month with every segment, 0 where nobody ordered.
+    Orders are counted per customer before they meet the customer table.
+    """
+    counts = (m.completed(tx).groupBy("customer_id", month_label().alias("month")).agg(m.rows().alias("orders")))
+    known = (counts.join(cust.select("customer_id", "segment"), "customer_id")
+             .groupBy("month", "segment").agg(F.sum("orders").alias("orders")))
+    every = (counts.select("month").distinct().crossJoin(known.select("segment").distinct())
+             .withColumn("orders", F.lit(0).cast("long")))
+    return known.unionByName(every).groupBy("month", "segment").agg(F.sum("orders").alias("orders"))
+
+
+SEGMENT_MONTHLY_ORDERS_SQL = f"""
+WITH done AS (
+  SELECT {_MONTH_SQL} AS month, c.customer_id IS NOT NULL AS known, c.segment
+  FROM purchases p LEFT JOIN customers c ON p.customer_id = c.customer_id WHERE {q.COMPLETED})
+SELECT a.month, b.segment,
+       (SELECT count(*) FROM done d WHERE d.known AND d.month IS NOT DISTINCT FROM a.month
+        AND d.segment IS NOT DISTINCT FROM b.segment) AS orders
+FROM (SELECT DISTINCT month FROM done) a, (SELECT DISTINCT segment FROM done WHERE known) b
+"""
+
+
 SEGMENT_TREND_ALLOCATION_SQL = f"""
 WITH months AS (
   SELECT {_MONTH_SQL} AS month, count(*) AS n FROM purchases WHERE {q.COMPLETED} GROUP BY 1),

@@ -71,3 +71,37 @@ SELECT * FROM (VALUES
 
 
 DATA_QUALITY_REPORT_SQL = "SELECT check_name, bad_rows FROM (" + data_quality_report_sql() + ")"
+
+
+#: Loaded table of each source dataset.
+AUDITED_TABLES = {"customers": "dim_customers", "products": "dim_products",
+                  "transactions": "fact_transactions", "sensor_events": "fact_sensor_events"}
+
+
+def row_count_audit(source_lines: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each loaded table against the lines of its source files, matched by id.
+
+    ``loaded`` maps a dataset to its table, whose first column is the id; in a
+    line the id is the first field, an empty one being null. Lines count
+    unless they are a file's header or empty. A table is flagged if an id was
+    loaded less or more often than it was staged, even where totals agree.
+    Both sides are counted per id before they meet, which combines repeats of
+    one id, null included, inside each task.
+    """
+    line = F.col("line")
+    quoted = F.regexp_replace(F.regexp_extract(line, r'(?s)^"((?:[^"]|"")*)"', 1), '""', '"')
+    first = F.when(line.startswith('"'), quoted).otherwise(F.regexp_extract(line, r"(?s)^[^,]*", 0))
+    counts = (source_lines.filter((F.col("line_no") > 1) & (line != ""))
+              .select("dataset", F.nullif(first, F.lit("")).alias("id"), F.lit(1).alias("staged"), F.lit(0).alias("loaded")))
+    for dataset, table in loaded.items():
+        rows = table.select(F.lit(dataset).alias("dataset"), F.col(table.columns[0]).alias("id"))
+        counts = counts.unionByName(rows.withColumns({"staged": F.lit(0), "loaded": F.lit(1)}))
+    names = source_lines.sparkSession.createDataFrame(list(AUDITED_TABLES.items()), "dataset string, tbl string")
+    per_id = counts.groupBy("dataset", "id").agg(F.sum("staged").alias("staged"), F.sum("loaded").alias("loaded"))
+    gap = F.col("staged") - F.col("loaded")
+    totals = per_id.groupBy("dataset").agg(
+        F.sum("staged").alias("staged_rows"), F.sum("loaded").alias("loaded_rows"),
+        F.sum(F.greatest(gap, F.lit(0))).alias("lost_rows"), F.sum(F.greatest(-gap, F.lit(0))).alias("duplicated_rows"))
+    return (names.join(totals, "dataset", "left").fillna(0)
+            .select("tbl", "staged_rows", "loaded_rows", "lost_rows", "duplicated_rows",
+                    ((F.col("lost_rows") > 0) | (F.col("duplicated_rows") > 0)).alias("flagged")))

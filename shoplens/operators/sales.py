@@ -145,7 +145,7 @@ def quarterly_growth(tx: DataFrame) -> DataFrame:
         "yr", "quarter",
         m.as_amount(F.col("_cents")).alias("revenue"),
         m.as_amount(F.col("_prev")).alias("prev_quarter_revenue"),
-        m.rounded_quotient((F.col("_cents") - F.col("_prev")) * 100, F.col("_prev"), 2)
+        m.rounded_quotient(m.wide(F.col("_cents") - F.col("_prev")) * 100, F.col("_prev"), 2)
         .alias("qoq_growth_pct"))
         .orderBy(F.col("yr").asc_nulls_first(), F.col("quarter").asc_nulls_first()))
 

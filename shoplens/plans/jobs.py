@@ -15,24 +15,29 @@ from shoplens import schemas
 from shoplens.functions.clock import day_start
 from shoplens.operators import quality
 from shoplens.plans import export, maintenance as mt, warehouse as whs
-from shoplens.session import run_dir
+from shoplens.session import run_dir, shared_dir
 from shoplens.sources import csv_io, feed
 from shoplens.sources.tables import SourceTables
 
 _STAR_SOURCES = ("customers", "products", "purchases", "sensor_events")
 
 
-def _load(spark: SparkSession, folder: str, tables: list[str] | None = None) -> whs.Warehouse:
+def _load(spark: SparkSession, folder: str, tables: list[str] | None = None,
+          database: str | None = None) -> whs.Warehouse:
     t = SourceTables(spark, folder)
-    wh = whs.new_warehouse(spark)
+    wh = (whs.bootstrap(spark, database, f"{shared_dir(spark)}/shoplens/{database}") if database
+          else whs.new_warehouse(spark))
     whs.load_star_schema(wh, {name: t.table(name) for name in _STAR_SOURCES}, tables)
     return wh
 
 
-def ingest_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_star_schema(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Load the four source tables as the star schema, collect statistics and
-    report each loaded table's row count (tbl, rows)."""
-    wh = _load(spark, folder)
+    report each loaded table's row count (tbl, rows).
+
+    With a ``database`` name the tables are loaded there, and a rerun
+    replaces them; without one each run makes a database of its own."""
+    wh = _load(spark, folder, database=database)
     whs.collect_statistics(wh)
     return whs.row_counts(wh)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import customers, dashboard, enrich, quality, sales, sensors
+from shoplens.session import configure
 from shoplens.sources.tables import SourceTables
 
 
@@ -245,3 +246,21 @@ def segment_trend_allocation(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segment_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return dashboard.customer_segment_kpis(t.purchases, t.customers)
+
+
+def segment_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return dashboard.segment_monthly_orders(t.purchases, t.customers)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(_tables(spark, folder).purchases)
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the tables ``loaded_<dataset>`` against the lines in ``source_lines``."""
+    configure(spark)
+    ids = {"customers": "customer_id", "products": "product_id", "transactions": "transaction_id", "sensor_events": "event_id"}
+    lines = spark.read.schema("line_no long, dataset string, line string").parquet(f"{folder}/source_lines.parquet")
+    return quality.row_count_audit(lines, {
+        name: spark.read.schema(f"{key} string").parquet(f"{folder}/loaded_{name}.parquet") for name, key in ids.items()})

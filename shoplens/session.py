@@ -42,11 +42,6 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        # In one process, listing a partitioned table's folders with a Spark
-        # job costs more than listing them directly; on a cluster the
-        # distributed listing of thousands of folders is kept.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 

@@ -41,12 +41,16 @@ def staging_schema(entity: str) -> T.StructType:
 
 
 def csv_staging_scan(spark: SparkSession, path: str, entity: str,
-                     schema: T.StructType | None = None) -> DataFrame:
-    """Typed positional scan of CSV files at ``path`` for ``entity``."""
+                     schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Typed positional scan of CSV files at ``path`` for ``entity``.
+
+    Large files are split over tasks. Files with line breaks inside quoted
+    fields need ``multi_line``, which reads each file in one task.
+    """
     return (spark.read.schema(schema or staging_schema(entity))
             .options(**_ROUND_TRIP)
             .option("enforceSchema", "true")
-            .option("multiLine", "true")
+            .option("multiLine", multi_line)
             .option("mode", "PERMISSIVE")
             .csv(path))
 

@@ -35,7 +35,7 @@ def revenue_5min_stream(tx_stream: DataFrame, delay: str = "1 hour") -> DataFram
 
 def _write_batch(changelog: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.coalesce(1).write.mode("overwrite")
+        (batch.write.mode("overwrite")
          .parquet(f"{changelog}/batch_id={batch_id}"))
     return write
 
