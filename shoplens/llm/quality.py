@@ -123,10 +123,12 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
     return Model(*models, Linear.fit(stacked, labels[held]))
 
 
-def _stack(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    lengths = texts.map(lambda t: len(t or ""), na_action=None)
-    return (np.array([text_features(t) for t in texts], float).reshape(-1, len(TEXT_FEATURES)),
-            np.array([metadata_features(*row) for row in zip(langs, sources, lengths)], float).reshape(-1, 2 * HASHED + 1))
+def _text_view(texts: pd.Series) -> np.ndarray:
+    return np.array([text_features(t) for t in texts], float).reshape(-1, len(TEXT_FEATURES))
+
+
+def _metadata_view(langs: pd.Series, sources: pd.Series, lengths: pd.Series) -> np.ndarray:
+    return np.array([metadata_features(*row) for row in zip(langs, sources, lengths)], float).reshape(-1, 2 * HASHED + 1)
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -139,17 +141,18 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                .orderBy(F.xxhash64("_id")).limit(sample).withColumn("_label", F.lit(-1)))
 
     @F.pandas_udf("array<double>")
-    def features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        return pd.Series(list(np.hstack(_stack(texts, langs, sources))))
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_text_view(texts)))
 
     # Both parts are bounded by the sample, so they can be sent to every task.
     drawn = docs.join(F.broadcast(known.unionByName(unknown)), docs[id_col] == F.col("_id"))
-    rows = drawn.select("_id", "_label", features(docs[text_col], docs["lang"], docs["source"]).alias("x")).toPandas()
+    rows = drawn.select("_id", "_label", docs["lang"].alias("_lang"), docs["source"].alias("_source"),
+                        F.coalesce(F.length(docs[text_col]), F.lit(0)).alias("_length"), features(docs[text_col]).alias("_text")).toPandas()
     if rows.empty:
         return Model()
     rows = rows.sort_values("_id", kind="stable")
-    x = np.array(rows["x"].tolist())
-    return co_train(x[:, :len(TEXT_FEATURES)], x[:, len(TEXT_FEATURES):], rows["_label"].to_numpy())
+    return co_train(np.stack(rows["_text"].to_numpy()), _metadata_view(rows["_lang"], rows["_source"], rows["_length"]),
+                    rows["_label"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -161,7 +164,8 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """
     @F.pandas_udf("double")
     def chance(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(*_stack(texts, langs, sources)))
+        lengths = texts.map(lambda t: len(t or ""), na_action=None)
+        return pd.Series(model.probability(_text_view(texts), _metadata_view(langs, sources, lengths)))
 
     kept = [docs[c] for c in docs.columns if c != "quality_score"]
     return docs.select(*kept, chance(docs[text_col], docs["lang"], docs["source"]).alias("quality_score"))
