@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 BLOCK = 64
 #: Documents in a shard and queries in a batch, about: what one task holds at once.
 SHARD_DOCS = 20_000
-BATCH_QUERIES = 5_000
+BATCH_QUERIES = 500
 
 
 def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
