@@ -1,111 +1,169 @@
-"""Exact top-k search by BM25 over an inverted index with block-max WAND.
-
-Documents are dealt into shards of bounded size. Each shard has an inverted
-index in blocks that know their highest score, so whole blocks are passed
-over when they cannot reach the results found so far. Scores use counts over
-all documents, so the best of the shards' results are the best of all.
+"""Exact top-k search by BM25 over inverted indexes with block-max WAND.
+
+Documents are dealt into shards. Each shard has an inverted index whose
+postings are cut into blocks by windows of documents, and each block knows
+its highest score. A window is scored only if the blocks of the query's words
+in it could together beat the results found so far, which is the pivot test of
+WAND for all its documents at once. Scores use counts over all documents, so
+the best of the shards' results are the best of all.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import run_dir
 
 K1, B = 1.2, 0.75
-#: Postings in a block.
-BLOCK = 64
-#: Documents in a shard and queries in a batch, about: what one task holds at once.
-SHARD_DOCS = 20_000
-BATCH_QUERIES = 500
+#: Documents in a window, and windows that are scored first to know what the others must beat.
+WINDOW, FIRST = 64, 4
+#: Postings that a task indexes at once, and queries that it holds: what bounds its memory.
+SEGMENT_POSTINGS = 4_000_000
+BATCH_QUERIES = 400_000
+#: Keeps rounding from hiding a document whose score equals the bound.
+SLACK = 1 + 1e-12
 
 
-def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each different word of a document: its hash, its count and the document's words."""
+def _term_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document's different words as hashes, how often each occurs, and all its words."""
     for batch in batches:
-        parts = []
-        for doc, text in zip(batch["id"], batch["text"]):
-            counts = Counter((text or "").lower().split())
-            terms = np.array([xxhash.xxh3_64_intdigest(w) for w in counts], np.uint64).view(np.int64)
-            parts.append((np.full(len(terms), doc, np.int64), terms, np.fromiter(counts.values(), np.int32, len(terms)),
-                          np.full(len(terms), counts.total(), np.int64)))
-        if parts:
-            yield pd.DataFrame(dict(zip(("id", "term", "tf", "words"), map(np.concatenate, zip(*parts)))))
-
+        bags = [Counter((text or "").lower().split()) for text in batch["text"]]
+        yield pd.DataFrame({
+            "id": batch["id"],
+            "terms": [np.array([xxhash.xxh3_64_intdigest(w) for w in bag], np.uint64).view(np.int64) for bag in bags],
+            "tf": [np.fromiter(bag.values(), np.int32, len(bag)) for bag in bags],
+            "words": [bag.total() for bag in bags]})
 
-class PostingList:
-    """Documents of a term in ascending order, with their scores and the highest score of each block."""
 
-    def __init__(self, docs: np.ndarray, scores: np.ndarray):
-        self.docs, self.scores = docs.tolist(), scores.tolist()
-        self.block_max = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        self.highest = max(self.block_max)
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def top_k(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best ``(score, document)``, exactly; of equal scores the smaller document wins.
+class Index:
+    """Inverted index of some documents for the terms 0 to ``terms`` - 1.
 
-    Cursors move through the lists in document order. The pivot is the first
-    document whose lists could together beat the worst result so far. If the
-    blocks around it cannot, all of them are passed over at once.
+    ``term``, ``doc`` and ``score`` describe the postings, ordered by document;
+    documents are numbered from 0.
     """
-    best: list[tuple[float, int]] = []
-    cursors = [[p.docs[0], 0, n] for n, p in enumerate(lists)]
-    floor = 0.0
-    while cursors:
-        cursors.sort()
-        bound, pivot = 0.0, None
-        for at, (doc, _, n) in enumerate(cursors):
-            bound += lists[n].highest
-            if bound > floor:
-                pivot = at
-                break
-        if pivot is None:
-            break
-        target = cursors[pivot][0]
-        while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == target:
-            pivot += 1
-        blocks, ends = 0.0, []
-        for _, pos, n in cursors[:pivot + 1]:
-            docs = lists[n].docs
-            pos = bisect_left(docs, target, pos)
-            if pos < len(docs):
-                block = pos // BLOCK
-                blocks += lists[n].block_max[block]
-                ends.append(docs[min((block + 1) * BLOCK, len(docs)) - 1] + 1)
-        if blocks * (1 + 1e-12) <= floor:
-            target = min(ends)  # no document before this can do better
-            if pivot + 1 < len(cursors):
-                target = min(target, cursors[pivot + 1][0])
-        elif cursors[0][0] == target:
-            # Added in the order of the lists, so equal documents get equal scores.
-            score = sum(s for _, s in sorted((n, lists[n].scores[pos]) for _, pos, n in cursors[:pivot + 1]))
-            entry = (score, -target)
-            if len(best) < k:
-                heapq.heappush(best, entry)
-            elif entry > best[0]:
-                heapq.heapreplace(best, entry)
-            floor = best[0][0] if len(best) == k else 0.0
-            target += 1
-        for cursor in cursors[:pivot + 1]:
-            if cursor[0] < target:
-                docs = lists[cursor[2]].docs
-                cursor[1] = bisect_left(docs, target, cursor[1])
-                cursor[0] = docs[cursor[1]] if cursor[1] < len(docs) else None
-        cursors = [c for c in cursors if c[0] is not None]
-    return [(score, -doc) for score, doc in sorted(best, reverse=True)]
-
-
-def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int = 16, id_col: str = "doc_id",
+
+    def __init__(self, term: np.ndarray, doc: np.ndarray, score: np.ndarray, terms: int, docs: int):
+        order = np.argsort(term, kind="stable")
+        term, self.doc, self.score, self.docs = term[order], doc[order], score[order], docs
+        window = self.doc // WINDOW
+        begins = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(window, prepend=-1))
+        self.window, self.start = window[begins], np.append(begins, len(term))
+        self.highest = np.maximum.reduceat(self.score, begins) if len(begins) else self.score
+        self.blocks = np.searchsorted(term[begins], np.arange(terms + 1))
+
+    def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents that score ``floor`` or more, and their scores; of equal ones the first."""
+        sizes = self.blocks[terms + 1] - self.blocks[terms]
+        blocks, weight = _ranges(self.blocks[terms], sizes), np.repeat(weights, sizes)
+        window = self.window[blocks]
+        bound = np.bincount(window, self.highest[blocks] * weight, -(-self.docs // WINDOW)) * SLACK
+
+        def scores(chosen: np.ndarray) -> np.ndarray:
+            # Added in the order of the query's terms, so equal documents get equal scores.
+            inside = chosen[window]
+            starts = self.start[blocks[inside]]
+            sizes = self.start[blocks[inside] + 1] - starts
+            postings = _ranges(starts, sizes)
+            return np.bincount(self.doc[postings], self.score[postings] * np.repeat(weight[inside], sizes), self.docs)
+
+        possible = (bound >= floor) & (bound > 0)
+        if np.count_nonzero(possible) > FIRST:
+            first = scores(bound >= np.partition(bound, -FIRST)[-FIRST])
+            if len(first) > k:
+                floor = max(floor, np.partition(first, -k)[-k])
+            possible &= bound >= floor
+        if not possible.any():
+            return np.zeros(0, np.int64), np.zeros(0)
+        found = scores(possible)
+        best = np.flatnonzero((found >= floor) & (found > 0))
+        best = best[np.argsort(-found[best], kind="stable")[:k]]
+        return best, found[best]
+
+
+def _lists(rows: list[pa.RecordBatch], column: str) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a list column, and how many each row has."""
+    lists = [batch.column(column) for batch in rows]
+    return (np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in lists]),
+            np.concatenate([x.value_lengths().to_numpy(zero_copy_only=False) for x in lists]).astype(np.int64))
+
+
+def _column(rows: list[pa.RecordBatch], column: str) -> np.ndarray:
+    return np.concatenate([batch.column(column).to_numpy(zero_copy_only=False) for batch in rows])
+
+
+class Results:
+    """The queries of a shard and the best documents found for each so far."""
+
+    def __init__(self, queries: list[pa.RecordBatch], k: int):
+        self.ids, self.k = _column(queries, "id"), k
+        terms, sizes = _lists(queries, "terms")
+        self.weights, self.ends = _lists(queries, "weights")[0], np.append(0, np.cumsum(sizes))
+        self.vocabulary, self.terms = np.unique(terms, return_inverse=True)
+        self.scores, self.found = np.zeros((len(self.ids), k)), np.zeros((len(self.ids), k), np.int64)
+
+    def search(self, docs: list[pa.RecordBatch], mean: float) -> None:
+        """Index ``docs``, ordered by id, and run all queries on them."""
+        ids, words = _column(docs, "id"), _column(docs, "words")
+        (terms, sizes), tf = _lists(docs, "terms"), _lists(docs, "weights")[0]
+        at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
+        asked = self.vocabulary[at] == terms
+        doc, tf = np.repeat(np.arange(len(ids)), sizes)[asked], tf[asked]
+        index = Index(at[asked], doc, tf * (K1 + 1) / (tf + K1 * (1 - B + B * words[doc] / mean)), len(self.vocabulary), len(ids))
+        for q, (a, b) in enumerate(zip(self.ends[:-1], self.ends[1:])):
+            best, scores = index.top_k(self.terms[a:b], self.weights[a:b], self.k, self.scores[q, -1])
+            if len(best):
+                scores, found = np.append(self.scores[q], scores), np.append(self.found[q], ids[best])
+                order = np.lexsort((found, -scores))[:self.k]
+                self.scores[q], self.found[q] = scores[order], found[order]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(self.ids), 10_000):
+            scores, found = self.scores[at:at + 10_000], self.found[at:at + 10_000]
+            query, nth = np.nonzero(scores)
+            yield pa.RecordBatch.from_arrays([pa.array(self.ids[at + query]), pa.array(found[query, nth]), pa.array(scores[query, nth])],
+                                             ["query_id", "doc_id", "score"])
+
+
+def _search_shard(k: int, mean: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, docs, postings, results, last = [], [], 0, None, None
+        for batch in batches:
+            asked = int(np.searchsorted(batch.column("is_doc").to_numpy(zero_copy_only=False), True))
+            if asked:
+                queries.append(batch.slice(0, asked))
+            batch = batch.slice(asked)
+            if not queries or not batch.num_rows:
+                continue
+            results = results or Results(queries, k)
+            ids = batch.column("id").to_numpy()
+            batch = batch.filter(pa.array(np.append(ids[:1] != last if last is not None else True, ids[1:] != ids[:-1])))
+            last = ids[-1]
+            docs.append(batch)
+            postings += len(batch.column("terms").flatten())
+            if postings >= SEGMENT_POSTINGS:
+                results.search(docs, mean)
+                docs, postings = [], 0
+        if docs:
+            results.search(docs, mean)
+        if results:
+            yield from results.rows()
+    return run
+
+
+def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int = 16, shards: int = 24, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """For each document that ``is_query`` holds for, the ``k`` documents that match it best.
 
@@ -114,39 +172,41 @@ def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int = 16, id_c
     cannot find anything and are left out. Results are exact for that query
     and include the document itself. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; of equal scores the smaller id comes first.
-    Null and empty texts match nothing, rows with one id count as one
-    document, and other columns are ignored.
+    Null and empty texts match nothing. Of rows with one id the longest is
+    searched; other columns are ignored.
+
+    ``shards`` is the number of tasks that share the documents; each reads its
+    part in segments of bounded size and keeps the best results from one to
+    the next, so results to merge grow with the queries only. More than
+    ``BATCH_QUERIES`` queries are searched in batches, each by tasks of its own.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    path = run_dir(spark, "term-vectors")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    postings = (texts.mapInPandas(_postings, "id long, term long, tf int, words long"))
-    size = texts.agg(F.count_distinct("id").alias("docs"), F.sum(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))).alias("words")).first()
-    total, mean = size["docs"], max((size["words"] or 0) / max(size["docs"], 1), 1)
-    known = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
+    texts.mapInPandas(_term_vectors, "id long, terms array<long>, tf array<int>, words long").write.parquet(path)
+    vectors = spark.read.parquet(path)
+    size = vectors.agg(F.count(F.lit(1)).alias("docs"), F.sum("words").alias("words"), F.count_if(is_query(F.col("id"))).alias("queries")).first()
+    total, mean, batches = size["docs"], max((size["words"] or 0) / max(size["docs"], 1), 1), size["queries"] // BATCH_QUERIES + 1
+
+    known = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     idf = F.log1p((F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    asked = (vectors.filter(is_query(F.col("id"))).select("id", F.explode(F.arrays_zip("terms", "tf")).alias("t"))
+             .groupBy("id", F.col("t.terms").alias("term")).agg(F.max("t.tf").alias("tf")))
     telling = Window.partitionBy("id").orderBy(F.desc(F.col("tf") * idf), "term")
-    queries = (postings.filter(is_query(F.col("id"))).join(known, "term").withColumn("nth", F.row_number().over(telling))
-               .filter(F.col("nth") <= terms).select(F.col("id").alias("query"), "term", idf.alias("idf"))).checkpoint()
-    batches, shards = queries.select("query").distinct().count() // BATCH_QUERIES + 1, total // SHARD_DOCS + 1
-    queries = queries.withColumn("batch", F.pmod(F.xxhash64("query"), F.lit(batches)))
-    asked = queries.groupBy("term", "batch").agg(F.first("idf").alias("idf"))
-    length = F.lit(K1) * (1 - B + B * F.col("words") / mean)
-    index = (postings.join(asked, "term")
-             .select("batch", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "term", "id",
-                     (F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + length)).alias("score")))
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    copies = queries.select(F.col("batch").alias("for_batch"), every_shard.alias("for_shard"), "query", "term")
-
-    def run(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = found.drop_duplicates(["term", "id"]).sort_values(["term", "id"])
-        lists = {t: PostingList(g["id"].to_numpy(), g["score"].to_numpy()) for t, g in found.groupby("term")}
-        rows = []
-        for query, words in wanted.sort_values("term").groupby("query")["term"]:
-            mine = [lists[t] for t in words if t in lists]
-            rows += [(query, doc, score) for score, doc in top_k(mine, k)]
-        return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
-
-    found = (index.groupBy("batch", "shard").cogroup(copies.groupBy("for_batch", "for_shard"))
-             .applyInPandas(run, "query_id long, doc_id long, score double"))
+    queries = (asked.join(known, "term").withColumn("nth", F.row_number().over(telling)).filter(F.col("nth") <= terms)
+               .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("q")))
+
+    batch = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(batches))
+    in_shard = F.pmod(F.xxhash64("id"), F.lit(shards))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    sent = queries.withColumn("shard", every(shards)).select(
+        (batch * shards + F.col("shard")).cast("int").alias("part"), F.lit(False).alias("is_doc"), "id",
+        F.col("q.term").alias("terms"), F.col("q.idf").alias("weights"), F.lit(0).cast("long").alias("words"))
+    dealt = vectors.withColumn("batch", every(batches)).select(
+        (F.col("batch") * shards + in_shard).cast("int").alias("part"), F.lit(True).alias("is_doc"), "id",
+        "terms", F.col("tf").cast("array<double>").alias("weights"), "words")
+    found = (sent.unionByName(dealt).repartitionById(batches * shards, F.col("part"))
+             .sortWithinPartitions("is_doc", "id", F.desc("words"))
+             .mapInArrow(_search_shard(k, mean), "query_id long, doc_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
