@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.functions.clock import day_start
 from shoplens.operators import quality
-from shoplens.plans import export, maintenance as mt, warehouse as whs
+from shoplens.plans import export, maintenance as mt, views, warehouse as whs
 from shoplens.session import run_dir, shared_dir
 from shoplens.sources import csv_io, feed
 from shoplens.sources.tables import SourceTables
@@ -86,6 +86,21 @@ def incremental_purchase_load(spark: SparkSession, folder: str) -> DataFrame:
     return mt.incremental_load(wh, t.purchase_feed)
 
 
+def upsert_purchase_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Update re-sent orders, add new ones, set bad lines aside; return the whole fact table."""
+    wh = _load(spark, folder, [mt.FACT])
+    mt.upsert_feed(wh, SourceTables(spark, folder).purchase_feed)
+    return wh.table(mt.FACT).select(*mt.PURCHASE_COLUMNS)
+
+
+def publish_bi_views(spark: SparkSession, folder: str, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
+    """Publish the views, complete stale pending orders, then report what the views show."""
+    wh = _load(spark, folder, [mt.FACT, mt.SENSOR_FACT, "dim_customers"])
+    views.publish(wh, as_of)
+    mt.complete_stale_pending(wh, as_of)
+    return views.view_totals(wh)
+
+
 def nightly_maintenance(spark: SparkSession, folder: str,
                         as_of: str = "2024-12-31 12:00:00") -> DataFrame:
     """Load the star schema, then run the nightly maintenance on it."""
@@ -185,6 +200,37 @@ ranked AS (
 SELECT {", ".join(mt.PURCHASE_COLUMNS)} FROM ranked WHERE rn = 1
 """
 
+_PLAIN = {"quantity": ("INTEGER", "-?[0-9]+"), "year": ("INTEGER", "-?[0-9]+"), "month": ("INTEGER", "-?[0-9]+"),
+          "day": ("INTEGER", "-?[0-9]+"), "hour": ("INTEGER", "-?[0-9]+"),
+          **dict.fromkeys(("unit_price", "discount", "total_amount"), ("DOUBLE", "-?[0-9]+(\\.[0-9]+)?"))}
+_GOOD = " AND ".join(f"""("{c}" IS NULL OR (regexp_full_match("{c}", '{form}') AND TRY_CAST("{c}" AS {kind}) IS NOT NULL))"""
+                     for c, (kind, form) in _PLAIN.items())
+
+UPSERT_PURCHASE_FEED_SQL = f"""
+WITH good AS (
+  SELECT * FROM purchase_feed
+  WHERE transaction_id IS NOT NULL AND {_GOOD}
+    AND ("timestamp" IS NULL OR (regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                                 AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL))),
+last AS (SELECT DISTINCT * FROM good QUALIFY rank() OVER (PARTITION BY transaction_id ORDER BY source_file DESC, line_no DESC) = 1)
+SELECT p.* REPLACE (CASE WHEN l.transaction_id IS NULL THEN p.status ELSE l.status END AS status)
+FROM purchases p LEFT JOIN last l ON p.transaction_id = l.transaction_id
+UNION ALL
+SELECT transaction_id, customer_id, product_id, category, region, city, CAST(quantity AS INTEGER), CAST(unit_price AS DOUBLE),
+       CAST(discount AS DOUBLE), CAST(total_amount AS DOUBLE), payment_method, device_type, status, warehouse_id,
+       CAST("timestamp" || '+00' AS TIMESTAMPTZ), CAST("year" AS INTEGER), CAST("month" AS INTEGER), CAST("day" AS INTEGER),
+       CAST("hour" AS INTEGER)
+FROM last WHERE transaction_id NOT IN (SELECT transaction_id FROM purchases WHERE transaction_id IS NOT NULL)
+"""
+
+PUBLISH_BI_VIEWS_SQL = f"""
+WITH merged AS ({MERGE_COMPLETE_PENDING_SQL}), done AS (SELECT * FROM merged WHERE status = 'Completed')
+SELECT 'monthly_summary' AS view_name, count(DISTINCT (yr, mn, region, category)) AS rows, count(transaction_id) AS orders FROM done
+UNION ALL SELECT 'realtime_alerts', count(*), NULL FROM sensor_events WHERE is_alert
+UNION ALL SELECT 'customer_360', (SELECT count(*) FROM customers), count(transaction_id)
+FROM done WHERE customer_id IN (SELECT customer_id FROM customers)
+"""
+
 #: The nightly run reports the quality checks; the update it makes changes no check.
 NIGHTLY_MAINTENANCE_SQL = quality.DATA_QUALITY_REPORT_SQL
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import customers, dashboard, enrich, quality, sales, sensors
+from shoplens.operators import baskets, customers, dashboard, enrich, quality, sales, sensors
 from shoplens.session import configure
 from shoplens.sources.tables import SourceTables
 
@@ -264,3 +264,21 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema("line_no long, dataset string, line string").parquet(f"{folder}/source_lines.parquet")
     return quality.row_count_audit(lines, {
         name: spark.read.schema(f"{key} string").parquet(f"{folder}/loaded_{name}.parquet") for name, key in ids.items()})
+
+
+# Orders of several products ------------------------------------------------------
+
+def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_summary(_tables(spark, folder).order_lines)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(_tables(spark, folder).order_lines)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.recommend_products(_tables(spark, folder).order_lines)
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.alert_incidents(_tables(spark, folder).sensor_events)

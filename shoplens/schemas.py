@@ -49,6 +49,11 @@ PURCHASE_FEED = T.StructType(
     [T.StructField("source_file", S, True), T.StructField("line_no", L, True)]
     + [T.StructField(name, S, True) for name in FEED_ORDER_FIELDS])
 
+#: Orders of several products, one row per product line.
+ORDER_LINES = _struct(
+    ("order_id", L), ("line_no", I), ("customer_id", S), ("product_id", S), ("quantity", I),
+    ("unit_price", D), ("total_amount", D), ("status", S), ("ts", TS))
+
 #: Source table name -> schema.
 SOURCE_SCHEMAS = {
     "customers": CUSTOMERS,
@@ -57,6 +62,7 @@ SOURCE_SCHEMAS = {
     "sensor_events": SENSOR_EVENTS,
     "load_marks": LOAD_MARKS,
     "purchase_feed": PURCHASE_FEED,
+    "order_lines": ORDER_LINES,
 }
 
 #: Loaded warehouse tables: name, source, partition columns (in order).

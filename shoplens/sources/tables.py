@@ -57,3 +57,7 @@ class SourceTables:
     @property
     def purchase_feed(self) -> DataFrame:
         return self.table("purchase_feed")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.table("order_lines")

@@ -25,7 +25,7 @@ def spark():
     session = build_session("local[4]", "shoplens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-tests-"))
     yield session
 
 
@@ -34,7 +34,7 @@ def root() -> str:
     return data_root()
 
 
-SOURCE_NAMES = ["customers", "products", "purchases", "sensor_events", "load_marks", "purchase_feed"]
+SOURCE_NAMES = ["customers", "products", "purchases", "sensor_events", "load_marks", "purchase_feed", "order_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
