@@ -1,35 +1,37 @@
-"""Exact top-k search by BM25 over inverted indexes with block-max WAND.
-
-Documents are dealt into shards. Each shard has an inverted index whose
-postings are cut into blocks by windows of documents, and each block knows
-its highest score. A window is scored only if the blocks of the query's words
-in it could together beat the results found so far, which is the pivot test of
-WAND for all its documents at once. Scores use counts over all documents, so
-the best of the shards' results are the best of all.
+"""Exact top-k search by BM25 over inverted indexes, for queries as long as documents.
+
+Documents are dealt into shards, and each shard runs all queries on its part.
+Words that many documents have are scored for many queries at once, as a
+product of matrices; the rarer ones by their postings. Both together tell each
+score up to rounding, and the documents that can be among the best are then
+scored exactly. Scores use counts over all documents, so the best of the
+shards' results are the best of all.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import run_dir
 
 K1, B = 1.2, 0.75
-#: Documents in a window, and windows that are scored first to know what the others must beat.
-WINDOW, FIRST = 64, 4
-#: Postings that a task indexes at once, and queries that it holds: what bounds its memory.
-SEGMENT_POSTINGS = 4_000_000
-BATCH_QUERIES = 400_000
-#: Keeps rounding from hiding a document whose score equals the bound.
-SLACK = 1 + 1e-12
+#: Terms that at least this share of the documents has are scored for many queries at once; as many at most.
+COMMON_SHARE, COMMON_TERMS = 0.04, 512
+#: Scores that are held at once for these terms.
+BLOCK_SCORES = 2_000_000
+#: Postings that a task indexes at once, and queries and words of queries that it holds: what bounds its memory.
+SEGMENT_POSTINGS = 600_000
+BATCH_QUERIES, BATCH_WORDS = 400_000, 3_000_000
 
 
 def _term_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,46 +53,66 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Index:
     """Inverted index of some documents for the terms 0 to ``terms`` - 1.
 
-    ``term``, ``doc`` and ``score`` describe the postings, ordered by document;
-    documents are numbered from 0.
+    ``term``, ``doc`` and ``score`` describe the postings; documents are numbered from 0.
     """
 
     def __init__(self, term: np.ndarray, doc: np.ndarray, score: np.ndarray, terms: int, docs: int):
-        order = np.argsort(term, kind="stable")
-        term, self.doc, self.score, self.docs = term[order], doc[order], score[order], docs
-        window = self.doc // WINDOW
-        begins = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(window, prepend=-1))
-        self.window, self.start = window[begins], np.append(begins, len(term))
-        self.highest = np.maximum.reduceat(self.score, begins) if len(begins) else self.score
-        self.blocks = np.searchsorted(term[begins], np.arange(terms + 1))
-
-    def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents that score ``floor`` or more, and their scores; of equal ones the first."""
-        sizes = self.blocks[terms + 1] - self.blocks[terms]
-        blocks, weight = _ranges(self.blocks[terms], sizes), np.repeat(weights, sizes)
-        window = self.window[blocks]
-        bound = np.bincount(window, self.highest[blocks] * weight, -(-self.docs // WINDOW)) * SLACK
-
-        def scores(chosen: np.ndarray) -> np.ndarray:
-            # Added in the order of the query's terms, so equal documents get equal scores.
-            inside = chosen[window]
-            starts = self.start[blocks[inside]]
-            sizes = self.start[blocks[inside] + 1] - starts
-            postings = _ranges(starts, sizes)
-            return np.bincount(self.doc[postings], self.score[postings] * np.repeat(weight[inside], sizes), self.docs)
-
-        possible = (bound >= floor) & (bound > 0)
-        if np.count_nonzero(possible) > FIRST:
-            first = scores(bound >= np.partition(bound, -FIRST)[-FIRST])
-            if len(first) > k:
-                floor = max(floor, np.partition(first, -k)[-k])
-            possible &= bound >= floor
-        if not possible.any():
+        self.docs = docs
+        held = np.bincount(term, minlength=terms)
+        common = np.argsort(-held, kind="stable")[:COMMON_TERMS]
+        common = common[held[common] >= max(COMMON_SHARE * docs, 1)]
+        self.row = np.full(terms, -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), docs), np.float32)
+        rows = self.row[term]
+        self.common[rows[rows >= 0], doc[rows >= 0]] = score[rows >= 0]
+
+        order = np.flatnonzero(rows < 0)
+        order = order[np.argsort(term[order], kind="stable")]
+        self.rare_doc, self.rare_score = doc[order], score[order]
+        self.rare = np.searchsorted(term[order], np.arange(terms + 1))
+        order = np.lexsort((term, doc))
+        self.term, self.score, self.start = term[order], score[order], np.searchsorted(doc[order], np.arange(docs + 1))
+        self.weight = np.zeros(terms)
+
+    def common_scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms of each query, given as terms and weights, add to each document's score, about."""
+        asked = np.zeros((len(queries), len(self.common)), np.float32)
+        for mine, (terms, weights) in zip(asked, queries):
+            rows = self.row[terms]
+            mine[rows[rows >= 0]] = weights[rows >= 0]
+        return asked @ self.common
+
+    def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0,
+              common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents that score ``floor`` or more, and their scores; of equal ones the first.
+
+        ``common`` is the query's row of ``common_scores``, if that is known already.
+        """
+        if common is None:
+            common = self.common_scores([(terms, weights)])[0]
+        rare = self.row[terms] < 0
+        starts = self.rare[terms[rare]]
+        sizes = self.rare[terms[rare] + 1] - starts
+        postings = _ranges(starts, sizes)
+        about = common + np.bincount(self.rare_doc[postings], self.rare_score[postings] * np.repeat(weights[rare], sizes), self.docs)
+
+        # No term lowers a score, so rounding moves it by a small part of itself at most.
+        slack = (len(terms) + 8) * 2.0 ** -22
+        if self.docs > k:
+            floor = max(floor, np.partition(about, -k)[-k] * (1 - slack))
+        near = np.flatnonzero((about >= floor * (1 - slack)) & (about > 0))
+        if not len(near):
             return np.zeros(0, np.int64), np.zeros(0)
-        found = scores(possible)
+        # Added in the order of the terms, so equal documents get equal scores.
+        self.weight[terms] = weights
+        sizes = self.start[near + 1] - self.start[near]
+        postings = _ranges(self.start[near], sizes)
+        found = np.bincount(np.repeat(np.arange(len(near)), sizes), self.score[postings] * self.weight[self.term[postings]], len(near))
+        self.weight[terms] = 0
         best = np.flatnonzero((found >= floor) & (found > 0))
         best = best[np.argsort(-found[best], kind="stable")[:k]]
-        return best, found[best]
+        return near[best], found[best]
 
 
 def _lists(rows: list[pa.RecordBatch], column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -115,19 +137,25 @@ class Results:
         self.scores, self.found = np.zeros((len(self.ids), k)), np.zeros((len(self.ids), k), np.int64)
 
     def search(self, docs: list[pa.RecordBatch], mean: float) -> None:
-        """Index ``docs``, ordered by id, and run all queries on them."""
+        """Index ``docs`` and run all queries on them."""
         ids, words = _column(docs, "id"), _column(docs, "words")
         (terms, sizes), tf = _lists(docs, "terms"), _lists(docs, "weights")[0]
         at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
         asked = self.vocabulary[at] == terms
         doc, tf = np.repeat(np.arange(len(ids)), sizes)[asked], tf[asked]
-        index = Index(at[asked], doc, tf * (K1 + 1) / (tf + K1 * (1 - B + B * words[doc] / mean)), len(self.vocabulary), len(ids))
-        for q, (a, b) in enumerate(zip(self.ends[:-1], self.ends[1:])):
-            best, scores = index.top_k(self.terms[a:b], self.weights[a:b], self.k, self.scores[q, -1])
-            if len(best):
-                scores, found = np.append(self.scores[q], scores), np.append(self.found[q], ids[best])
-                order = np.lexsort((found, -scores))[:self.k]
-                self.scores[q], self.found[q] = scores[order], found[order]
+        order = np.argsort(ids, kind="stable")  # by id, as the smaller one of equal documents comes first
+        ids, place = ids[order], np.argsort(order)
+        index = Index(at[asked], place[doc], tf * (K1 + 1) / (tf + K1 * (1 - B + B * words[doc] / mean)), len(self.vocabulary), len(ids))
+        step = min(max(BLOCK_SCORES // len(ids), 1), 256)
+        for first in range(0, len(self.ids), step):
+            ends = self.ends[first:first + step + 1]
+            queries = [(self.terms[a:b], self.weights[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            for q, (query, common) in enumerate(zip(queries, index.common_scores(queries)), first):
+                best, scores = index.top_k(*query, self.k, self.scores[q, -1], common)
+                if len(best):
+                    scores, found = np.append(self.scores[q], scores), np.append(self.found[q], ids[best])
+                    order = np.lexsort((found, -scores))[:self.k]
+                    self.scores[q], self.found[q] = scores[order], found[order]
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(self.ids), 10_000):
@@ -137,10 +165,11 @@ class Results:
                                              ["query_id", "doc_id", "score"])
 
 
-def _search_shard(k: int, mean: float):
+def _search_shard(k: int, mean: float, sent: Broadcast | None = None):
+    """Runs queries on the documents that follow them; those in ``sent`` come before all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, docs, postings, results, last = [], [], 0, None, None
-        for batch in batches:
+        for batch in chain(sent.value if sent else [], batches):
             asked = int(np.searchsorted(batch.column("is_doc").to_numpy(zero_copy_only=False), True))
             if asked:
                 queries.append(batch.slice(0, asked))
@@ -163,50 +192,58 @@ def _search_shard(k: int, mean: float):
     return run
 
 
-def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int = 16, shards: int = 24, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int | None = None, shards: int = 24,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document that ``is_query`` holds for, the ``k`` documents that match it best.
 
-    The query is made of the document's ``terms`` most telling words, by
-    frequency there and rarity elsewhere; words that no other document has
-    cannot find anything and are left out. Results are exact for that query
-    and include the document itself. Returns ``query_id``, ``rank``,
+    The query is made of all different words of the document. Where ``terms``
+    is given, only that many of its most telling words are used, by frequency
+    there and rarity elsewhere, out of those that another document has too.
+    Results are exact for the query and include the document itself. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; of equal scores the smaller id comes first.
     Null and empty texts match nothing. Of rows with one id the longest is
     searched; other columns are ignored.
 
-    ``shards`` is the number of tasks that share the documents; each reads its
+    ``shards`` is the most tasks that share the documents; each reads its
     part in segments of bounded size and keeps the best results from one to
-    the next, so results to merge grow with the queries only. More than
-    ``BATCH_QUERIES`` queries are searched in batches, each by tasks of its own.
+    the next, so results to merge grow with the queries only. All queries are
+    sent to every task. More than ``BATCH_QUERIES`` queries, or
+    ``BATCH_WORDS`` words in them, are searched batch after batch.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "term-vectors")
+    path, asked_path, found_path = (run_dir(spark, f"search-{part}") for part in ("documents", "queries", "results"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    texts.mapInPandas(_term_vectors, "id long, terms array<long>, tf array<int>, words long").write.parquet(path)
+    longest = Window.partitionBy("id").orderBy(F.desc("words"))
+    (texts.mapInPandas(_term_vectors, "id long, terms array<long>, tf array<int>, words long").repartition(shards, "id")
+     .withColumn("nth", F.row_number().over(longest)).filter("nth = 1").drop("nth").write.parquet(path))
     vectors = spark.read.parquet(path)
-    size = vectors.agg(F.count(F.lit(1)).alias("docs"), F.sum("words").alias("words"), F.count_if(is_query(F.col("id"))).alias("queries")).first()
-    total, mean, batches = size["docs"], max((size["words"] or 0) / max(size["docs"], 1), 1), size["queries"] // BATCH_QUERIES + 1
+    chosen = is_query(F.col("id"))
+    size = vectors.agg(F.count(F.lit(1)).alias("docs"), F.sum("words").alias("words"), F.count_if(chosen).alias("queries"),
+                       F.sum(F.when(chosen, F.size("terms"))).alias("asked")).first()
+    total, mean = size["docs"], max((size["words"] or 0) / max(size["docs"], 1), 1)
+    asked_words = min(size["asked"] or 0, size["queries"] * terms) if terms else size["asked"] or 0
+    batches = max(size["queries"] // BATCH_QUERIES, asked_words // BATCH_WORDS) + 1
 
     known = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    idf = F.log1p((F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    asked = (vectors.filter(is_query(F.col("id"))).select("id", F.explode(F.arrays_zip("terms", "tf")).alias("t"))
-             .groupBy("id", F.col("t.terms").alias("term")).agg(F.max("t.tf").alias("tf")))
-    telling = Window.partitionBy("id").orderBy(F.desc(F.col("tf") * idf), "term")
-    queries = (asked.join(known, "term").withColumn("nth", F.row_number().over(telling)).filter(F.col("nth") <= terms)
-               .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("q")))
-
-    batch = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(batches))
-    in_shard = F.pmod(F.xxhash64("id"), F.lit(shards))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    sent = queries.withColumn("shard", every(shards)).select(
-        (batch * shards + F.col("shard")).cast("int").alias("part"), F.lit(False).alias("is_doc"), "id",
-        F.col("q.term").alias("terms"), F.col("q.idf").alias("weights"), F.lit(0).cast("long").alias("words"))
-    dealt = vectors.withColumn("batch", every(batches)).select(
-        (F.col("batch") * shards + in_shard).cast("int").alias("part"), F.lit(True).alias("is_doc"), "id",
-        "terms", F.col("tf").cast("array<double>").alias("weights"), "words")
-    found = (sent.unionByName(dealt).repartitionById(batches * shards, F.col("part"))
-             .sortWithinPartitions("is_doc", "id", F.desc("words"))
-             .mapInArrow(_search_shard(k, mean), "query_id long, doc_id long, score double"))
+    df = F.coalesce("df", F.lit(1))
+    idf = F.log1p((F.lit(total) - df + 0.5) / (df + 0.5))
+    asked = vectors.filter(chosen).select("id", F.explode(F.arrays_zip("terms", "tf")).alias("t")).select("id", F.col("t.terms").alias("term"), "t.tf")
+    if terms:
+        telling = Window.partitionBy("id").orderBy(F.desc(F.col("tf") * idf), "term")
+        used = asked.join(known, "term").withColumn("nth", F.row_number().over(telling)).filter(F.col("nth") <= terms)
+    else:
+        used = asked.join(known, "term", "left")
+    (used.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("q"))
+     .select(F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"), F.lit(False).alias("is_doc"), "id", F.col("q.term").alias("terms"),
+             F.col("q.idf").alias("weights"), F.lit(0).cast("long").alias("words")).write.parquet(asked_path))
+
+    dealt = vectors.select(F.lit(True).alias("is_doc"), "id", "terms", F.col("tf").cast("array<double>").alias("weights"), "words").coalesce(shards)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    for batch in range(batches):
+        queries = spark.read.parquet(asked_path).filter(F.col("batch") == batch).drop("batch").toArrow()
+        sent = spark.sparkContext.broadcast(queries.to_batches())
+        (dealt.mapInArrow(_search_shard(k, mean, sent), "query_id long, doc_id long, score double")
+         .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+         .select("query_id", "rank", "doc_id", "score").write.parquet(f"{found_path}/batch={batch}"))
+        sent.unpersist()
+    return spark.read.parquet(found_path).drop("batch")
