@@ -16,9 +16,9 @@ from shoplens.session import run_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the classifiers reject as poor or toxic."""
     scored = jobs.score_documents(docs, jobs.read_table(spark, folder, "labels"))
-    return scored.filter("quality_score >= 0.5").select(*docs.columns)
+    return scored.filter("keep").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -110,11 +110,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with their quality score, learned from ``labels``."""
-    return quality.score(docs, quality.learn(docs, labels))
+    """``docs`` with their quality score and ``keep``, which is false for poor and for toxic ones; learned from ``labels``."""
+    scored = quality.score(docs, quality.learn(docs, labels))
+    scored = quality.score(scored, quality.learn_civil(docs, labels), score_col="_civil")
+    return scored.withColumn("keep", (F.col("quality_score") >= 0.5) & (F.col("_civil") >= 0.5)).drop("_civil")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+    return scored.select("doc_id", "quality_score", "keep")
