@@ -3,12 +3,13 @@
 Parser events turn a page into lines, one per block of text. Lines with much
 text for their tags form the content: the ratio is smoothed along the page
 with a Gaussian and split from the rest by a threshold. The element that
-holds these lines is the article, and all its text is kept.
+holds these lines leads to the article, and all its text is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -17,14 +18,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose text is never part of an article.
-IGNORED = frozenset(("head script style noscript template nav header footer aside form button select textarea "
-                     "menu dialog iframe object svg canvas").split())
+#: Elements whose text is never shown as text.
+IGNORED = frozenset("head script style noscript template button select textarea iframe object svg canvas".split())
+#: Elements that hold what stands around an article.
+ASIDE = frozenset("nav header footer aside menu dialog".split())
 #: Elements that begin a new block of text.
-BLOCKS = frozenset(("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
-                    "h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul").split()) | IGNORED
+BLOCKS = frozenset(("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 "
+                    "h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul").split()) | IGNORED | ASIDE
 #: Elements that can hold an article.
 CONTAINERS = frozenset("html body main article section div td".split())
+#: Elements that say themselves that they hold it.
+ARTICLES = frozenset(("article", "main"))
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in class, id or role that mark menus, notices, adverts and comments.
@@ -34,19 +38,21 @@ MARKS = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|com
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: text, tags seen in it, and the containers around it."""
+    """Collects ``lines``: pieces of text with the marked elements around each, tags seen, and the containers around."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, ignored, container number or 0
-        self.text: list[str] = []
-        self.tags = self.containers = self.skipped = 0
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, ignored, numbers of the container and the mark or 0
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.around: dict[int, tuple[int, ...]] = {0: ()}  # containers from the outermost to each one itself
+        self.articles: set[int] = set()
+        self.marks: tuple[int, ...] = ()
+        self.tags = self.containers = self.marked = self.skipped = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, max(self.tags, 1), tuple(n for _, _, n in self.open if n)))
+        if self.text:
+            self.lines.append((self.text, max(self.tags, 1), tuple(n for _, _, n, _ in self.open if n)))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -55,36 +61,46 @@ class _Lines(HTMLParser):
             if self.open and self.open[-1][0] == "p":  # a paragraph ends where the next block begins
                 self.handle_endtag("p")
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", self.marks))
         self.tags += 1
         if tag in VOID:
             return
         if tag == "body":  # also ends a head that was left open
-            self.open, self.skipped = [], 0
-        marked = tag not in ("html", "body", "article", "main") and any(
-            v and MARKS.search(v) for k, v in attrs if k in ("class", "id", "role"))
-        ignored = marked or tag in IGNORED and not (tag == "header" and any(t == "article" for t, _, _ in self.open))
-        if ignored or tag in CONTAINERS:
+            self.open, self.skipped, self.marks = [], 0, ()
+        aside = tag in ASIDE and not (tag == "header" and any(x[0] == "article" for x in self.open))
+        names = "" if tag in ("html", "body", "article", "main") else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        mark = MARKS.search(names)
+        marked = aside or tag == "form" or bool(mark)
+        if marked or tag in IGNORED or tag in CONTAINERS:
             self.containers += tag in CONTAINERS
-            self.open.append((tag, ignored, self.containers if tag in CONTAINERS else 0))
-            self.skipped += ignored
-        elif self.skipped and tag == self.open[-1][0]:
-            self.open.append((tag, False, 0))
+            self.marked += marked
+            self.open.append((tag, tag in IGNORED, self.containers if tag in CONTAINERS else 0, self.marked if marked else 0))
+            self.skipped += tag in IGNORED
+            if marked:
+                self.marks += (self.marked,)
+            if tag in CONTAINERS:
+                self.around[self.containers] = tuple(n for _, _, n, _ in self.open if n)
+            if tag in ARTICLES:
+                self.articles.add(self.containers)
+        elif self.open and tag == self.open[-1][0]:
+            self.open.append((tag, False, 0, 0))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        if any(t == tag for t, _, _ in self.open):
+        if any(x[0] == tag for x in self.open):
             while True:
-                name, ignored, _ = self.open.pop()
+                name, ignored, _, mark = self.open.pop()
                 self.skipped -= ignored
+                if mark:
+                    self.marks = self.marks[:-1]
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            self.text.append(data)
+            self.text.append((data, self.marks))
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -112,24 +128,35 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None, share: float = 0.7) -> str:
     """Text of the article in ``html``, one line per block.
 
-    The article is the innermost element that holds at least ``share`` of
-    the text in content lines. Nothing inside it is dropped for being short.
+    The innermost element that holds at least ``share`` of the text in
+    content lines is the body of the article. The article is the article or
+    main element around it; without one, the outermost element that adds no
+    marked text to it. Nothing inside it is dropped for being short.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines, dropped = [], Counter()
+    for pieces, tags, around in parser.lines:
+        text = " ".join("".join(text for text, marks in pieces if not marks).split())
+        if text:
+            lines.append((text, tags, around))
+        if any(text.strip() and marks for text, marks in pieces):
+            dropped.update(around)
+    if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in parser.lines])
-    content = content_lines(sizes / np.array([tags for _, tags, _ in parser.lines]))
+    sizes = np.array([len(text) for text, _, _ in lines])
+    content = content_lines(sizes / np.array([tags for _, tags, _ in lines]))
     held: dict[int, int] = {}
-    for size, (_, _, around) in zip(sizes[content].tolist(), (x for x, c in zip(parser.lines, content) if c)):
+    for size, (_, _, around) in zip(sizes[content].tolist(), (x for x, c in zip(lines, content) if c)):
         for container in around:
             held[container] = held.get(container, 0) + size
     # Containers are numbered as they open, so of those that hold enough the last is the innermost.
-    article = max((n for n, size in held.items() if size >= share * sizes[content].sum()), default=0)
-    return "\n".join(text for text, _, around in parser.lines if not article or article in around)
+    body = max((n for n, size in held.items() if size >= share * sizes[content].sum()), default=0)
+    around = parser.around[body]
+    article = next((n for n in reversed(around) if n in parser.articles), 0) or next((n for n in around if dropped[n] == dropped[body]), 0)
+    return "\n".join(text for text, _, around in lines if not article or article in around)
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

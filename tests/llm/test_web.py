@@ -53,6 +53,17 @@ def test_article_text_without_the_page_around_it():
                                          "Last part with enough text to count as content <here>.")
 
 
+LONG = "<p>" + "Enough words to count as the text of an article. " * 8 + "</p>"
+
+
+def test_title_and_short_sections_stay():
+    text = LONG[3:-5]
+    assert html_text.main_text(f'<body><nav>Home</nav><article><h1>Title</h1><div class="entry">{LONG}{LONG}</div></article></body>') == f"Title\n{text}\n{text}"
+    assert html_text.main_text(f"<body><nav>Home</nav><main><section>{LONG}{LONG}</section><section><p>The end.</p></section></main></body>") == f"{text}\n{text}\nThe end."
+    page = f'<body><div class="menu">Home</div><div><h1>Title</h1><div>{LONG}{LONG}</div><div>The end.</div></div><footer>Legal</footer></body>'
+    assert html_text.main_text(page) == f"Title\n{text}\n{text}\nThe end."
+
+
 def test_odd_pages(spark):
     long = "<p>" + "word " * 50_000 + "</p>"
     pages = [None, "", "plain text", "<p>one<p>two", "<div><p>x</div></div></p>y", long, "<nav>only</nav>", "<p>a<!-- c -->b</p>"]
