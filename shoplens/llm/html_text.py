@@ -31,10 +31,16 @@ CONTAINERS = frozenset("html body main article section div td".split())
 ARTICLES = frozenset(("article", "main"))
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in class, id or role that mark menus, notices, adverts and comments.
-MARKS = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|"
-                   r"footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|"
-                   r"replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+_MARK = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|menu|"
+         r"modal|nav[a-z]*|newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|share|sharing|sidebar|social|"
+         r"sponsor[a-z]*|subscribe|toolbar|widget)")
+_PLACE = r"(?:site|page|main|top|bottom|left|right|area|bar|block|box|container|links?|list|section|wrapper|\d+)"
+#: Names in class, id or role that mark menus, notices, adverts and comments. Names such as
+#: ``no-sidebar`` or ``comments-open`` tell about something else than the element's own text.
+MARKS = re.compile(rf"(?<!\S)(?:{_PLACE}[-_])*{_MARK}(?:[-_](?:{_MARK}|{_PLACE}))*(?!\S)", re.I)
+
+#: Marks of what readers wrote, which can be longer than the article.
+REPLIES = re.compile("comment|disqus|replies", re.I)
 
 
 class _Lines(HTMLParser):
@@ -46,7 +52,8 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, int, int]] = []  # tag, ignored, numbers of the container and the mark or 0
         self.text: list[tuple[str, tuple[int, ...]]] = []
         self.around: dict[int, tuple[int, ...]] = {0: ()}  # containers from the outermost to each one itself
-        self.articles: set[int] = set()
+        self.articles: dict[int, tuple[int, ...]] = {}  # marked elements around each article or main element
+        self.certain: set[int] = set()  # marked elements that never hold the article
         self.marks: tuple[int, ...] = ()
         self.tags = self.containers = self.marked = self.skipped = 0
 
@@ -78,10 +85,12 @@ class _Lines(HTMLParser):
             self.skipped += tag in IGNORED
             if marked:
                 self.marks += (self.marked,)
+            if aside or mark and REPLIES.search(mark[0]):
+                self.certain.add(self.marked)
             if tag in CONTAINERS:
                 self.around[self.containers] = tuple(n for _, _, n, _ in self.open if n)
             if tag in ARTICLES:
-                self.articles.add(self.containers)
+                self.articles[self.containers] = self.marks
         elif self.open and tag == self.open[-1][0]:
             self.open.append((tag, False, 0, 0))
 
@@ -102,6 +111,27 @@ class _Lines(HTMLParser):
         if not self.skipped:
             self.text.append((data, self.marks))
 
+    def left_out(self, share: float) -> set[int]:
+        """The marked elements whose text is no part of the article.
+
+        A mark says nothing where the element holds the largest article or
+        main element, or at least ``share`` of the text in it, or of the page
+        if there is none: then it is about the layout of the page.
+        """
+        shown = [(len(text.strip()), marks, around) for pieces, _, around in self.lines for text, marks in pieces
+                 if self.certain.isdisjoint(marks)]
+        inside: Counter[int] = Counter()
+        for size, _, around in shown:
+            inside.update({n: size for n in around if n in self.articles})
+        largest = max(inside, key=inside.get, default=0)
+        held: Counter[int] = Counter()
+        for size, marks, around in shown:
+            if not largest or largest in around:
+                held.update(dict.fromkeys(marks, size))
+        total = inside[largest] or sum(size for size, _, _ in shown)
+        layout = {mark for mark, size in held.items() if size and size >= share * total}
+        return set(range(1, self.marked + 1)) - layout.union(self.articles.get(largest, ())) | self.certain
+
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines belong to content: smoothed text-to-tag ratios above the threshold between two clusters.
@@ -137,12 +167,12 @@ def main_text(html: str | None, share: float = 0.7) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines, dropped = [], Counter()
+    left_out, lines, dropped = parser.left_out(share), [], Counter()
     for pieces, tags, around in parser.lines:
-        text = " ".join("".join(text for text, marks in pieces if not marks).split())
+        text = " ".join("".join(text for text, marks in pieces if left_out.isdisjoint(marks)).split())
         if text:
             lines.append((text, tags, around))
-        if any(text.strip() and marks for text, marks in pieces):
+        if any(text.strip() and not left_out.isdisjoint(marks) for text, marks in pieces):
             dropped.update(around)
     if not lines:
         return ""

@@ -64,6 +64,19 @@ def test_title_and_short_sections_stay():
     assert html_text.main_text(page) == f"Title\n{text}\n{text}\nThe end."
 
 
+def test_marks_of_the_layout_do_not_hide_the_article():
+    text = LONG[3:-5]
+    for start, end in (('<div class="layout no-sidebar">', "</div>"), ('<div class="content has-sidebar">', "</div>"), ("<form>", "</form>"),
+                       ('<div class="post comments-open">', "</div>"), ('<div class="widget">', "</div>")):
+        for inner in (LONG, f"<article>{LONG}</article>"):
+            page = f'<body>{start}{inner}<div class="site-footer">Legal</div><form>Mail</form>{end}</body>'
+            assert html_text.main_text(page) == text, page
+    comments = f'<div id="comments"><article class="comment">{LONG[:150]}</article><article class="comment">{LONG[:150]}</article></div>'
+    assert html_text.main_text(f"<body><article>{LONG}</article>{comments}</body>") == text
+    assert html_text.main_text(f'<body><article>{LONG}<section id="comments">{LONG * 9}</section></article></body>') == text
+    assert html_text.main_text(f'<body><div class="ad">{LONG}</div><article><p>Short.</p></article></body>') == "Short."
+
+
 def test_odd_pages(spark):
     long = "<p>" + "word " * 50_000 + "</p>"
     pages = [None, "", "plain text", "<p>one<p>two", "<div><p>x</div></div></p>y", long, "<nav>only</nav>", "<p>a<!-- c -->b</p>"]
