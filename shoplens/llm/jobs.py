@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (html_text, mixing, packing, quality, search, sharding, simhash, substrings, url_filter,
-                          weighted_fingerprint)
+from shoplens.llm import (bpe, clustering, html_text, importance, mixing, packing, quality, search, sharding, simhash,
+                          substrings, url_filter, weighted_fingerprint)
 from shoplens.session import configure
 
 #: Web addresses that are let through or kept out; a rule holds for subdomains too.
@@ -76,6 +76,30 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substrings.remove_repeats(read_table(spark, folder, "documents"))
 
 
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those that are worded like the benchmark more often than others."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=25)
+
+
+def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, with digests of both; ``tokenizers`` defaults to $TOKENIZER_DIR."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with how far their vectors lie from the centroids."""
+    placed, centroids = clustering.cluster(read_table(spark, folder, "embeddings"), clusters=8, rounds=10, seed=3, width=64)
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    named = centroids.select("cluster", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return (placed.join(F.broadcast(spread), "cluster").join(F.broadcast(named), "cluster").join(F.broadcast(inertia))
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenize ``docs`` and pack them into training sequences; ``tokenizers`` defaults to $TOKENIZER_DIR."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
