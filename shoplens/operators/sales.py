@@ -363,3 +363,29 @@ SELECT yr, mn, region, category, count(transaction_id) AS orders,
 FROM purchases WHERE {q.COMPLETED}
 GROUP BY yr, mn, region, category
 """
+
+
+def order_value_sketches(tx: DataFrame, size: int = 1000) -> DataFrame:
+    """One summary of completed orders' values per month, from which quantiles can be told.
+
+    Summaries of any months combine into one. Each has bounded size; with 1000
+    the rank of a quantile is off by 0.3 percentage points or so.
+    """
+    return (m.completed(tx).filter(F.col("total_amount").isNotNull()).groupBy("yr", "mn")
+            .agg(m.rows().alias("orders"), F.kll_sketch_agg_double("total_amount", F.lit(size)).alias("sketch")))
+
+
+def value_quantiles(sketches: DataFrame, by: list[str], shares: dict[str, float]) -> DataFrame:
+    """Quantiles over all months that are equal in ``by``; ``shares`` names each with the share of orders below it."""
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("_all"))
+    return merged.select(*by, *[F.kll_sketch_get_quantile_double("_all", F.lit(share)).alias(name) for name, share in shares.items()])
+
+
+def order_value_quantiles(sketches: DataFrame) -> DataFrame:
+    """Median and 95th percentile of order value per month, and over the month's whole year."""
+    monthly = value_quantiles(sketches, ["yr", "mn"], {"median_value": 0.5, "p95_value": 0.95})
+    yearly = value_quantiles(sketches, ["yr"], {"year_median_value": 0.5, "year_p95_value": 0.95})
+    same = lambda a, b, columns: [a[c].eqNullSafe(b[c]) for c in columns]
+    by_month = sketches.join(monthly, same(sketches, monthly, ["yr", "mn"]))
+    return by_month.join(yearly, same(sketches, yearly, ["yr"])).select(
+        sketches["yr"], sketches["mn"], "orders", "median_value", "p95_value", "year_median_value", "year_p95_value")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import baskets, customers, dashboard, enrich, quality, sales, sensors
+from shoplens.operators import baskets, customers, dashboard, enrich, history, quality, sales, sensors
 from shoplens.session import configure
 from shoplens.sources.tables import SourceTables
 
@@ -282,3 +282,22 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.alert_incidents(_tables(spark, folder).sensor_events)
+
+
+# Histories -----------------------------------------------------------------
+
+def orders_with_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.orders_with_sensor_state(t.purchases, t.sensor_events)
+
+
+def customer_region_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_region_history(_tables(spark, folder).purchases)
+
+
+def purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.purchase_sessions(_tables(spark, folder).purchases)
+
+
+def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return sensors.sensor_drift(_tables(spark, folder).sensor_events)
