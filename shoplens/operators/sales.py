@@ -13,7 +13,7 @@ returns over the source tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as q
@@ -375,17 +375,19 @@ def order_value_sketches(tx: DataFrame, size: int = 1000) -> DataFrame:
             .agg(m.rows().alias("orders"), F.kll_sketch_agg_double("total_amount", F.lit(size)).alias("sketch")))
 
 
+def _quantiles(sketch: str, shares: dict[str, float]) -> list[Column]:
+    return [F.kll_sketch_get_quantile_double(sketch, F.lit(share)).alias(name) for name, share in shares.items()]
+
+
 def value_quantiles(sketches: DataFrame, by: list[str], shares: dict[str, float]) -> DataFrame:
     """Quantiles over all months that are equal in ``by``; ``shares`` names each with the share of orders below it."""
-    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("_all"))
-    return merged.select(*by, *[F.kll_sketch_get_quantile_double("_all", F.lit(share)).alias(name) for name, share in shares.items()])
+    return sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("_all")).select(*by, *_quantiles("_all", shares))
 
 
 def order_value_quantiles(sketches: DataFrame) -> DataFrame:
     """Median and 95th percentile of order value per month, and over the month's whole year."""
-    monthly = value_quantiles(sketches, ["yr", "mn"], {"median_value": 0.5, "p95_value": 0.95})
-    yearly = value_quantiles(sketches, ["yr"], {"year_median_value": 0.5, "year_p95_value": 0.95})
-    same = lambda a, b, columns: [a[c].eqNullSafe(b[c]) for c in columns]
-    by_month = sketches.join(monthly, same(sketches, monthly, ["yr", "mn"]))
-    return by_month.join(yearly, same(sketches, yearly, ["yr"])).select(
-        sketches["yr"], sketches["mn"], "orders", "median_value", "p95_value", "year_median_value", "year_p95_value")
+    years = sketches.groupBy("yr").agg(F.kll_merge_agg_double("sketch").alias("_year"),
+                                       F.collect_list(F.struct("mn", "orders", "sketch")).alias("_months"))
+    return years.select("yr", "_year", F.inline("_months")).select(
+        "yr", "mn", "orders", *_quantiles("sketch", {"median_value": 0.5, "p95_value": 0.95}),
+        *_quantiles("_year", {"year_median_value": 0.5, "year_p95_value": 0.95}))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions.clock import day_start
-from shoplens.operators import quality
-from shoplens.plans import export, maintenance as mt, views, warehouse as whs
+from shoplens.operators import quality, sales
+from shoplens.plans import export, maintenance as mt, summary, views, warehouse as whs
 from shoplens.session import run_dir, shared_dir
 from shoplens.sources import csv_io, feed
 from shoplens.sources.tables import SourceTables
@@ -93,6 +93,22 @@ def upsert_purchase_feed(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(mt.FACT).select(*mt.PURCHASE_COLUMNS)
 
 
+def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly summary, apply the landed feed, then bring the stored summary up to date."""
+    wh, landed = _load(spark, folder, [mt.FACT]), SourceTables(spark, folder).purchase_feed
+    summary.store(wh)
+    mt.upsert_feed(wh, landed)
+    summary.refresh(wh, landed.select("transaction_id"))
+    return wh.table(summary.TABLE)
+
+
+def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of order values for each month, then tell quantiles per month and year from these."""
+    path = run_dir(spark, "order-values")
+    sales.order_value_sketches(SourceTables(spark, folder).purchases).write.parquet(path)
+    return sales.order_value_quantiles(spark.read.parquet(path))
+
+
 def publish_bi_views(spark: SparkSession, folder: str, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
     """Publish the views, complete stale pending orders, then report what the views show."""
     wh = _load(spark, folder, [mt.FACT, mt.SENSOR_FACT, "dim_customers"])
@@ -223,6 +239,10 @@ SELECT transaction_id, customer_id, product_id, category, region, city, CAST(qua
 FROM last WHERE transaction_id NOT IN (SELECT transaction_id FROM purchases WHERE transaction_id IS NOT NULL)
 """
 
+REFRESH_MONTHLY_SUMMARY_SQL = f"""
+WITH after AS ({UPSERT_PURCHASE_FEED_SQL}) {sales.MONTHLY_SUMMARY_SQL.replace("FROM purchases", "FROM after")}
+"""
+
 PUBLISH_BI_VIEWS_SQL = f"""
 WITH merged AS ({MERGE_COMPLETE_PENDING_SQL}), done AS (SELECT * FROM merged WHERE status = 'Completed')
 SELECT 'monthly_summary' AS view_name, count(DISTINCT (yr, mn, region, category)) AS rows, count(transaction_id) AS orders FROM done

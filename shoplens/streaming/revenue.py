@@ -6,10 +6,8 @@ time seen is more than an hour past the window's end, after which rows
 for it are dropped and its state is freed, so state stays bounded however
 long the stream runs.
 
-Each micro-batch emits the windows it changed (update mode) to a change
-log: one folder per batch id, overwritten if a batch is replayed after a
-failure, so a restart never counts a batch twice. The current result is
-the newest emission of each window.
+Each micro-batch emits the windows it changed (update mode) to a change log,
+from which the newest state of every window is read.
 """
 
 from __future__ import annotations
@@ -19,9 +17,11 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import measures as m
 from shoplens.session import configure, run_dir
+from shoplens.streaming import changelog as changes
 from shoplens.streaming.sources import read_table_stream
 
 WINDOW = "5 minutes"
+KEY, COLUMNS = ["window_start"], "window_start timestamp, orders long, cents long"
 
 
 def revenue_5min_stream(tx_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -33,13 +33,6 @@ def revenue_5min_stream(tx_stream: DataFrame, delay: str = "1 hour") -> DataFram
             .select(F.col("w.start").alias("window_start"), "orders", "cents"))
 
 
-def _write_batch(changelog: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{changelog}/batch_id={batch_id}"))
-    return write
-
-
 def start_revenue_5min(spark: SparkSession, folder: str, changelog: str, checkpoint: str,
                        delay: str = "1 hour", max_files_per_trigger: int | None = None,
                        available_now: bool = True):
@@ -49,7 +42,7 @@ def start_revenue_5min(spark: SparkSession, folder: str, changelog: str, checkpo
         read_table_stream(spark, folder, "purchases", max_files_per_trigger), delay)
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch(changelog)))
+              .foreachBatch(changes.write_changes(changelog, KEY, COLUMNS)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -57,12 +50,9 @@ def start_revenue_5min(spark: SparkSession, folder: str, changelog: str, checkpo
 
 def current_windows(spark: SparkSession, changelog: str) -> DataFrame:
     """The latest state of every window in the change log."""
-    log = spark.read.parquet(changelog)
-    latest = (log.groupBy("window_start")
-              .agg(F.max_by(F.struct("orders", "cents"), F.col("batch_id")).alias("v")))
-    return (latest.select(F.date_format("window_start", "yyyy-MM-dd HH:mm").alias("window_5min"),
-                          F.col("v.orders").alias("orders"),
-                          m.as_amount(F.col("v.cents")).alias("revenue"))
+    return (changes.newest(spark, changelog, KEY, COLUMNS)
+            .select(F.date_format("window_start", "yyyy-MM-dd HH:mm").alias("window_5min"), "orders",
+                    m.as_amount(F.col("cents")).alias("revenue"))
             .orderBy("window_5min"))
 
 
