@@ -7,6 +7,7 @@ therefore paired within orders, never within a customer's whole history.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from shoplens.functions import duck_sql as q
 from shoplens.functions import measures as m
 
 
+#: Parts into which products with equally many buyers are dealt to be numbered.
+PARTS = 64
+
+
 def basket_summary(lines: DataFrame) -> DataFrame:
     """Completed orders per month: how many, their lines and their value.
 
@@ -103,26 +108,23 @@ WHERE rank <= 5
 
 
 def recommend_products(lines: DataFrame, before: str = "2024-12-01 00:00:00", n: int = 10,
-                       neighbours: int = 50, damping: float = 0.2) -> DataFrame:
+                       damping: float = 0.2) -> DataFrame:
     """``n`` products for each customer that they have not bought before ``before``.
 
     A product scores by how often it shares an order with the products that
     the customer has, which counts less the more buyers both have
-    (``damping``). Each product speaks for its ``neighbours`` closest ones.
-    Where these do not suffice, the best sellers that the customer lacks
-    follow, with score 0.
+    (``damping``). Where these do not suffice, the best sellers that the
+    customer lacks follow, with score 0.
     """
     past = (m.completed(lines).filter(F.col("ts") < F.lit(before).cast("timestamp"))
             .filter("customer_id is not null and product_id is not null"))
     bought = past.select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(m.rows().alias("_buyers"))
 
-    closest = Window.partitionBy("product_id").orderBy(F.desc("_strength"), "companion_id")
     alike = (companions(basket_products(past)).join(buyers, "product_id")
              .join(buyers.select(F.col("product_id").alias("companion_id"), F.col("_buyers").alias("_others")), "companion_id")
              .select("product_id", "companion_id",
-                     (F.col("orders_together") / F.pow(F.col("_buyers").cast("double") * F.col("_others"), F.lit(damping))).alias("_strength"))
-             .withColumn("_place", F.row_number().over(closest)).filter(F.col("_place") <= neighbours))
+                     (F.col("orders_together") / F.pow(F.col("_buyers").cast("double") * F.col("_others"), F.lit(damping))).alias("_strength")))
     related = (bought.join(alike, "product_id").groupBy("customer_id", F.col("companion_id").alias("product_id"))
                .agg(F.sum("_strength").alias("score")).join(bought, ["customer_id", "product_id"], "left_anti"))
 
@@ -136,13 +138,18 @@ def recommend_products(lines: DataFrame, before: str = "2024-12-01 00:00:00", n:
 def _missing_best_sellers(bought: DataFrame, buyers: DataFrame, n: int) -> DataFrame:
     """The ``n`` products with most buyers that each customer lacks.
 
-    Products are numbered by their buyers, in one task that sees one row per
-    product. If the i-th of a customer's products has number r, the customer
+    Products are numbered by their buyers: within groups of products with as
+    many buyers first, and then by the sizes of the groups before. If the i-th of a customer's products has number r, the customer
     lacks r - i better ones; so the k-th product they lack has the number k
     plus the count of their products that lack fewer than k.
     """
-    numbered = buyers.select("product_id", F.row_number().over(
-        Window.orderBy(F.desc("_buyers"), "product_id")).alias("_number"))
+    # Most products of a long tail share a few numbers of buyers, so a group is a part of these only.
+    group = ["_buyers", "_part"]
+    parted = buyers.withColumn("_part", F.pmod(F.xxhash64("product_id"), F.lit(PARTS)))
+    before = Window.orderBy(F.desc("_buyers"), "_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parted.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    numbered = parted.join(starts, group).select("product_id", (F.col("_start") + F.row_number().over(
+        Window.partitionBy(*group).orderBy("product_id"))).alias("_number"))
     own = Window.partitionBy("customer_id").orderBy("_number")
     lacking = (bought.join(numbered, "product_id")
                .select("customer_id", (F.col("_number") - F.row_number().over(own)).alias("_better")))
@@ -150,3 +157,19 @@ def _missing_best_sellers(bought: DataFrame, buyers: DataFrame, n: int) -> DataF
         F.array(*[F.count_if(F.col("_better") < k) + k for k in range(1, n + 1)]).alias("_gaps"))
     return (gaps.select("customer_id", F.explode("_gaps").alias("_number"))
             .join(numbered, "_number").select("customer_id", "product_id"))
+
+
+def frequent_baskets(lines: DataFrame, min_orders: int = 5, min_products: int = 3) -> DataFrame:
+    """Sets of ``min_products`` or more products that at least ``min_orders`` completed orders hold in full.
+
+    Found with frequent-pattern trees, of which each task grows those of some
+    products. Sets and orders may have any size.
+    """
+    held = basket_products(lines)
+    # Products that are rare on their own are in no frequent set.
+    common = held.groupBy("product_id").agg(m.rows().alias("_orders")).filter(F.col("_orders") >= min_orders)
+    baskets = (held.join(common, "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+               .filter(F.size("items") >= min_products).select("items"))
+    share = (min_orders - 0.5) / max(baskets.count(), min_orders)
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    return found.filter(F.size("items") >= min_products).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))

@@ -301,3 +301,7 @@ def purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.sensor_drift(_tables(spark, folder).sensor_events)
+
+
+def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_baskets(_tables(spark, folder).order_lines)
