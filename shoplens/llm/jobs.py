@@ -130,7 +130,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each twentieth document best."""
-    return search.search_similar(read_table(spark, folder, "documents"), lambda doc: doc % 20 == 0)
+    return search.search_similar(read_table(spark, folder, "documents"), lambda doc: doc % 20 == 0, kind=F.col("lang"))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

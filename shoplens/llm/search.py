@@ -1,11 +1,16 @@
 """Exact top-k search by BM25 over inverted indexes, for queries as long as documents.
 
 Documents are dealt into shards, and each shard runs all queries on its part.
-Words that many documents have are scored for many queries at once, as a
-product of matrices; the rarer ones by their postings. Both together tell each
-score up to rounding, and the documents that can be among the best are then
-scored exactly. Scores use counts over all documents, so the best of the
-shards' results are the best of all.
+For blocks of documents the index knows the most that each word can add to a
+score. A query passes over every block whose sum of these stays below the score
+of its worst result so far. A shard therefore starts with documents of all
+kinds, to find fair results early, and then goes through one kind after another.
+
+In blocks that remain, words that many documents have are scored for many
+queries at once, as a product of matrices; the rarer ones by their postings.
+Both together tell each score up to rounding, and the documents that can be
+among the best are then scored exactly. Scores use counts over all documents, so
+the best of the shards' results are the best of all.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import run_dir
@@ -27,6 +32,10 @@ from shoplens.session import run_dir
 K1, B = 1.2, 0.75
 #: Terms that at least this share of the documents has are scored for many queries at once; as many at most.
 COMMON_SHARE, COMMON_TERMS = 0.04, 512
+#: Documents of a block, and the share of blocks up to which their documents are scored one by one.
+BLOCK, FEW_BLOCKS = 64, 0.1
+#: Each shard starts with one in so many documents, whatever their kind.
+FIRST_PART = 10
 #: Scores that are held at once for these terms.
 BLOCK_SCORES = 2_000_000
 #: Postings that a task indexes at once, and queries and words of queries that it holds: what bounds its memory.
@@ -39,7 +48,7 @@ def _term_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bags = [Counter((text or "").lower().split()) for text in batch["text"]]
         yield pd.DataFrame({
-            "id": batch["id"],
+            "id": batch["id"], "kind": batch["kind"],
             "terms": [np.array([xxhash.xxh3_64_intdigest(w) for w in bag], np.uint64).view(np.int64) for bag in bags],
             "tf": [np.fromiter(bag.values(), np.int32, len(bag)) for bag in bags],
             "words": [bag.total() for bag in bags]})
@@ -74,6 +83,18 @@ class Index:
         order = np.lexsort((term, doc))
         self.term, self.score, self.start = term[order], score[order], np.searchsorted(doc[order], np.arange(docs + 1))
         self.weight = np.zeros(terms)
+        held = np.flatnonzero(held)  # row 0 is for all terms that no document has
+        self.place = np.zeros(terms, np.int32)
+        self.place[held] = np.arange(1, len(held) + 1)
+        self.most = np.zeros((len(held) + 1, -(-docs // BLOCK)), np.float32)
+        np.maximum.at(self.most, (self.place[term], doc // BLOCK), score.astype(np.float32))
+
+    def open_blocks(self, queries: list[tuple[np.ndarray, np.ndarray]], floors: np.ndarray) -> np.ndarray:
+        """For each query, the blocks in which a document can reach its floor."""
+        sizes = np.array([len(terms) for terms, _ in queries])
+        most = self.most[self.place[np.concatenate([terms for terms, _ in queries])]] * np.concatenate([w for _, w in queries])[:, None].astype(np.float32)
+        bounds = np.add.reduceat(most, np.cumsum(sizes) - sizes)
+        return bounds * (1 + (sizes[:, None] + 8) * 2.0 ** -22) >= np.maximum(floors, 1e-30)[:, None]
 
     def common_scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """What the common terms of each query, given as terms and weights, add to each document's score, about."""
@@ -84,11 +105,15 @@ class Index:
         return asked @ self.common
 
     def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0,
-              common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+              common: np.ndarray | None = None, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents that score ``floor`` or more, and their scores; of equal ones the first.
 
-        ``common`` is the query's row of ``common_scores``, if that is known already.
+        ``common`` is the query's row of ``common_scores``, if that is known
+        already. Only documents in ``blocks`` are scored if these are given.
         """
+        if blocks is not None:
+            near = _ranges(blocks * BLOCK, np.minimum(self.docs - blocks * BLOCK, BLOCK))
+            return self._best(near, terms, weights, k, floor)
         if common is None:
             common = self.common_scores([(terms, weights)])[0]
         rare = self.row[terms] < 0
@@ -102,6 +127,9 @@ class Index:
         if self.docs > k:
             floor = max(floor, np.partition(about, -k)[-k] * (1 - slack))
         near = np.flatnonzero((about >= floor * (1 - slack)) & (about > 0))
+        return self._best(near, terms, weights, k, floor)
+
+    def _best(self, near: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         if not len(near):
             return np.zeros(0, np.int64), np.zeros(0)
         # Added in the order of the terms, so equal documents get equal scores.
@@ -135,6 +163,7 @@ class Results:
         self.weights, self.ends = _lists(queries, "weights")[0], np.append(0, np.cumsum(sizes))
         self.vocabulary, self.terms = np.unique(terms, return_inverse=True)
         self.scores, self.found = np.zeros((len(self.ids), k)), np.zeros((len(self.ids), k), np.int64)
+        self.blocks, self.passed_over = 0, 0
 
     def search(self, docs: list[pa.RecordBatch], mean: float) -> None:
         """Index ``docs`` and run all queries on them."""
@@ -150,8 +179,14 @@ class Results:
         for first in range(0, len(self.ids), step):
             ends = self.ends[first:first + step + 1]
             queries = [(self.terms[a:b], self.weights[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            for q, (query, common) in enumerate(zip(queries, index.common_scores(queries)), first):
-                best, scores = index.top_k(*query, self.k, self.scores[q, -1], common)
+            opened = index.open_blocks(queries, self.scores[first:first + step, -1])
+            self.blocks, self.passed_over = self.blocks + opened.size, self.passed_over + opened.size - opened.sum()
+            many = np.flatnonzero(opened.mean(1) > FEW_BLOCKS)
+            common = dict(zip(many.tolist(), index.common_scores([queries[q] for q in many])))
+            for q in np.flatnonzero(opened.any(1)).tolist():
+                best, scores = index.top_k(*queries[q], self.k, self.scores[first + q, -1], common.get(q),
+                                           None if q in common else np.flatnonzero(opened[q]))
+                q += first
                 if len(best):
                     scores, found = np.append(self.scores[q], scores), np.append(self.found[q], ids[best])
                     order = np.lexsort((found, -scores))[:self.k]
@@ -168,7 +203,7 @@ class Results:
 def _search_shard(k: int, mean: float, sent: Broadcast | None = None):
     """Runs queries on the documents that follow them; those in ``sent`` come before all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, docs, postings, results, last = [], [], 0, None, None
+        queries, docs, postings, results, last, kind = [], [], 0, None, None, None
         for batch in chain(sent.value if sent else [], batches):
             asked = int(np.searchsorted(batch.column("is_doc").to_numpy(zero_copy_only=False), True))
             if asked:
@@ -180,11 +215,15 @@ def _search_shard(k: int, mean: float, sent: Broadcast | None = None):
             ids = batch.column("id").to_numpy()
             batch = batch.filter(pa.array(np.append(ids[:1] != last if last is not None else True, ids[1:] != ids[:-1])))
             last = ids[-1]
-            docs.append(batch)
-            postings += len(batch.column("terms").flatten())
-            if postings >= SEGMENT_POSTINGS:
-                results.search(docs, mean)
-                docs, postings = [], 0
+            kinds = batch.column("kind").to_numpy(zero_copy_only=False)
+            bounds = [0, *(np.flatnonzero(kinds[1:] != kinds[:-1]) + 1).tolist(), len(kinds)]
+            for start, stop in zip(bounds, bounds[1:]):
+                # A segment of one kind can be passed over as a whole; very small ones aren't worth it.
+                if postings >= SEGMENT_POSTINGS or postings >= SEGMENT_POSTINGS // 8 and kinds[start] != kind:
+                    results.search(docs, mean)
+                    docs, postings = [], 0
+                docs.append(batch.slice(start, stop - start))
+                postings, kind = postings + len(docs[-1].column("terms").flatten()), kinds[start]
         if docs:
             results.search(docs, mean)
         if results:
@@ -193,7 +232,7 @@ def _search_shard(k: int, mean: float, sent: Broadcast | None = None):
 
 
 def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int | None = None, shards: int = 24,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", kind: Column | None = None) -> DataFrame:
     """For each document that ``is_query`` holds for, the ``k`` documents that match it best.
 
     The query is made of all different words of the document. Where ``terms``
@@ -202,7 +241,11 @@ def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int | None = N
     Results are exact for the query and include the document itself. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; of equal scores the smaller id comes first.
     Null and empty texts match nothing. Of rows with one id the longest is
-    searched; other columns are ignored.
+    searched; other columns are ignored. An empty table gives no rows.
+
+    ``kind`` is something that documents with many words in common share, such
+    as their language. It changes no result, but lets queries pass over more
+    documents.
 
     ``shards`` is the most tasks that share the documents; each reads its
     part in segments of bounded size and keeps the best results from one to
@@ -212,10 +255,13 @@ def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int | None = N
     """
     spark = docs.sparkSession
     path, asked_path, found_path = (run_dir(spark, f"search-{part}") for part in ("documents", "queries", "results"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    early = F.pmod(F.xxhash64(id_col), F.lit(FIRST_PART)) == 0
+    # Kinds are numbers; 0 comes first and has some documents of each.
+    number = F.when(early, 0).otherwise(F.pmod(F.xxhash64(F.lit("") if kind is None else kind.cast("string")), F.lit(1 << 20)) + 1).cast("int")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), number.alias("kind")).filter("id is not null")
     longest = Window.partitionBy("id").orderBy(F.desc("words"))
-    (texts.mapInPandas(_term_vectors, "id long, terms array<long>, tf array<int>, words long").repartition(shards, "id")
-     .withColumn("nth", F.row_number().over(longest)).filter("nth = 1").drop("nth").write.parquet(path))
+    (texts.mapInPandas(_term_vectors, "id long, kind int, terms array<long>, tf array<int>, words long").repartition(shards, "id")
+     .withColumn("nth", F.row_number().over(longest)).filter("nth = 1").drop("nth").sortWithinPartitions("kind", "id").write.parquet(path))
     vectors = spark.read.parquet(path)
     chosen = is_query(F.col("id"))
     size = vectors.agg(F.count(F.lit(1)).alias("docs"), F.sum("words").alias("words"), F.count_if(chosen).alias("queries"),
@@ -234,10 +280,10 @@ def search_similar(docs: DataFrame, is_query, k: int = 10, terms: int | None = N
     else:
         used = asked.join(known, "term", "left")
     (used.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("q"))
-     .select(F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"), F.lit(False).alias("is_doc"), "id", F.col("q.term").alias("terms"),
+     .select(F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"), F.lit(False).alias("is_doc"), "id", F.lit(0).alias("kind"), F.col("q.term").alias("terms"),
              F.col("q.idf").alias("weights"), F.lit(0).cast("long").alias("words")).write.parquet(asked_path))
 
-    dealt = vectors.select(F.lit(True).alias("is_doc"), "id", "terms", F.col("tf").cast("array<double>").alias("weights"), "words").coalesce(shards)
+    dealt = vectors.select(F.lit(True).alias("is_doc"), "id", "kind", "terms", F.col("tf").cast("array<double>").alias("weights"), "words").coalesce(shards)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     for batch in range(batches):
         queries = spark.read.parquet(asked_path).filter(F.col("batch") == batch).drop("batch").toArrow()
