@@ -30,6 +30,28 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda so_far, step: (
+        F.when(step == ".", so_far).when(step != "..", F.concat(so_far, F.array(step)))
+        .when(F.size(so_far) > 1, F.slice(so_far, 1, F.size(so_far) - 1)).otherwise(so_far)))
+    return F.when(path.contains("/."), F.array_join(walked, "/")).otherwise(path)
+
+
+def absolute(link: Column, page: Column) -> Column:
+    """The address that ``link`` means on ``page``; null if it leads to none or stays on the page."""
+    scheme, site = F.regexp_extract(page, r"(?s)^(.*?:)//", 1), F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    path, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(page), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when(link.startswith("#") | (link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(link.startswith("//"), F.concat(scheme, link))
+            .when(link.startswith("/"), F.concat(site, without_dots(path), rest))
+            .when(link.startswith("?"), F.concat(site, path_of(page), link))
+            .otherwise(F.concat(site, without_dots(F.concat(folder, path)), rest)))
+
+
 def usual_target(url: Column) -> Column:
     """The address that servers usually redirect ``url`` to.
 
@@ -45,12 +67,13 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     """``(a, b)``: each address with its usual redirect target, its canonical link and its refresh target."""
     known = pages.filter(F.col(url_col).contains("://")).select(F.col(url_col).alias("a"), F.col(html_col).alias("html"))
     usual = known.select("a", usual_target(F.col("a")).alias("b"))
-    html = F.coalesce("html", F.lit(""))
+    # What stands in a comment is no link; an open comment reaches to the end.
+    html = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<!--.*?(?:-->|\z)", " ")
     declared = known.select("a", F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1),
                                                    F.regexp_extract(html, _REFRESH, 1))).alias("target"))
-    absolute = declared.filter(F.col("target").contains("://"))
-    return (usual.unionByName(absolute.select("a", F.col("target").alias("b")))
-            .unionByName(absolute.select(F.col("target").alias("a"), usual_target(F.col("target")).alias("b")))
+    targets = declared.select("a", absolute(F.col("target"), F.col("a")).alias("target")).filter("target is not null")
+    return (usual.unionByName(targets.select("a", F.col("target").alias("b")))
+            .unionByName(targets.select(F.col("target").alias("a"), usual_target(F.col("target")).alias("b")))
             .distinct())
 
 
