@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as text.
-IGNORED = frozenset("head script style noscript template button select textarea iframe object svg canvas".split())
+IGNORED = frozenset("head title script style noscript template button select textarea iframe object svg canvas".split())
 #: Elements that hold what stands around an article.
 ASIDE = frozenset("nav header footer aside menu dialog".split())
 #: Elements that begin a new block of text.
@@ -39,6 +39,22 @@ _PLACE = r"(?:site|page|main|top|bottom|left|right|area|bar|block|box|container|
 #: ``no-sidebar`` or ``comments-open`` tell about something else than the element's own text.
 MARKS = re.compile(rf"(?<!\S)(?:{_PLACE}[-_])*{_MARK}(?:[-_](?:{_MARK}|{_PLACE}))*(?!\S)", re.I)
 
+#: Parts of names that say what an element is whatever else the name says, as in ``post-comments`` or ``ad-slot``,
+#: and those that make a name tell about the layout instead.
+TELLING = re.compile(r"(?:ads?|adsby\w*|advert\w*|comments?|cookies?|newsletters?|sponsor\w*|promos?|promotion|disqus|breadcrumbs?|popup|subscribe)", re.I)
+LAYOUT = frozenset("no not has have with without open opened closed enabled disabled allowed hidden count layout".split())
+
+
+def mark_of(names: str) -> str:
+    """The first name that marks an element as something beside the article; empty if there is none."""
+    for name in names.split():
+        parts = re.split("[-_]+", name)
+        if LAYOUT.isdisjoint(map(str.lower, parts)) and any(TELLING.fullmatch(part) for part in parts):
+            return name
+    found = MARKS.search(names)
+    return found[0] if found else ""
+
+
 #: Marks of what readers wrote, which can be longer than the article.
 REPLIES = re.compile("comment|disqus|replies", re.I)
 
@@ -76,7 +92,7 @@ class _Lines(HTMLParser):
             self.open, self.skipped, self.marks = [], 0, ()
         aside = tag in ASIDE and not (tag == "header" and any(x[0] == "article" for x in self.open))
         names = "" if tag in ("html", "body", "article", "main") else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        mark = MARKS.search(names)
+        mark = mark_of(names)
         marked = aside or tag == "form" or bool(mark)
         if marked or tag in IGNORED or tag in CONTAINERS:
             self.containers += tag in CONTAINERS
@@ -85,7 +101,7 @@ class _Lines(HTMLParser):
             self.skipped += tag in IGNORED
             if marked:
                 self.marks += (self.marked,)
-            if aside or mark and REPLIES.search(mark[0]):
+            if aside or REPLIES.search(mark):
                 self.certain.add(self.marked)
             if tag in CONTAINERS:
                 self.around[self.containers] = tuple(n for _, _, n, _ in self.open if n)

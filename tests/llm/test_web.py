@@ -85,3 +85,21 @@ def test_odd_pages(spark):
     assert [r.text for r in rows] == ["", "", "plain text", "one\ntwo", "x\ny", ("word " * 50_000).strip(), "", "ab"]
     assert [r.n_chars for r in rows] == [len(r.text) for r in rows]
     assert html_text.extract(frame.limit(0)).count() == 0
+
+
+def test_links_in_comments_and_relative_links(spark):
+    canonical, rules = '<link rel="canonical" href="%s">', url_filter.rule_table(spark, RULES)
+    pages = [("http://a.net/1", "<!-- " + canonical % "http://s.com/de/1" + " -->", "allow"), ("http://b.net/1", "<!-- " + canonical % "http://s.com/de/1", "allow"),
+             ("http://c.net/1", "<!-- x -->" + canonical % "//s.com/de/1", "block"), ("http://s.com/x/y?q", canonical % "/de/1", "block"),
+             ("http://s.com/de2/z", canonical % "../de/2", "block"), ("http://s.com", canonical % "de/3", "block"), ("http://s.com/k/", canonical % "./de/4", "allow"),
+             ("http://s.com/p", canonical % "#/de/1", "allow"), ("http://s.com/q", canonical % "mailto:a@s.com/de/", "allow"), ("http://s.com/r", canonical % "?/de/1", "allow")]
+    frame = spark.createDataFrame([p[:2] for p in pages], "url string, html string")
+    assert {r.url: r.verdict for r in url_filter.judge(frame, rules).collect()} == {url: verdict for url, _, verdict in pages}
+
+
+def test_names_with_more_parts_are_marks_too():
+    text = LONG[3:-5]
+    for name in ("ad-slot", "adsbygoogle", "post-comments", "user-comment", "reader-comments", "newsletter-signup", "cookie-consent"):
+        page = f'<body><article>{LONG}<div class="{name}"><p>{"Something else that is rather long. " * 4}</p></div>{LONG}</article></body>'
+        assert html_text.main_text(page) == f"{text}\n{text}", name
+    assert html_text.main_text(f"<!doctype html><title>Not shown</title><p>{text}</p>") == text
