@@ -63,10 +63,11 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     each level; ``share`` is the budget as a part of all tokens (words of the
     texts). A source is read in epochs: each is all its documents in an order
     drawn from ``seed`` and the epoch. Whole epochs are taken as far as the
-    budget reaches, then as much of the next one's start as fits. Null levels
+    budget reaches, then the next one's start: the document that crosses the
+    budget is taken too if that brings the source closer to it. Null levels
     are a source of their own, texts without words are part of every epoch
     that is taken whole, and rows with one id count as one document, which
-    has the tokens of the longest. A column ``epoch`` of ``docs`` is replaced.
+    has the tokens of the longest. An empty table gives no rows. A column ``epoch`` of ``docs`` is replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = [f"_{name}" for name in levels]
@@ -89,7 +90,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     offsets = sums.select(*names, "slice", F.coalesce(F.sum("in_slice").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy(*names, "slice").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0)
     taken = (_same(sliced, offsets, [*names, "slice"])
-             .withColumn("extra", (F.col("before") + F.sum("tokens").over(within) <= F.col("rest")) & (F.col("tokens") > 0))
+             .withColumn("extra", (F.col("before") + F.sum("tokens").over(within) - F.col("tokens") / 2 <= F.col("rest")) & (F.col("tokens") > 0))
              .withColumn("times", F.col("whole") + F.col("extra").cast("int")).filter("times > 0")
              .select(F.col("id").alias("_id"), "times"))
     chosen = docs.join(taken, docs[id_col].eqNullSafe(taken["_id"]))
