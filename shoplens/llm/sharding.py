@@ -17,6 +17,8 @@ from shoplens.session import ensure_checkpoint_dir
 
 #: Sampled keys for each range: the more, the more even the ranges.
 SAMPLES_PER_RANGE = 20
+#: Rows with one key are kept in one shard up to this part of it.
+TOGETHER = 0.01
 
 
 def splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
@@ -49,8 +51,9 @@ def shard(docs: DataFrame, shards: int, size: Column, key: Column, tie: Column,
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0, without gaps).
 
     The sums of ``size`` of two shards differ by no more than the sizes of
-    two rows. Rows with equal ``key`` stand together, so they share a shard
-    unless a boundary falls among them; ``tie`` tells them apart and spreads
+    two rows, or of two groups of equal ``key`` that are kept together. These
+    share a shard unless they make up more than ``TOGETHER`` of one, and are
+    then split where the boundary falls; ``tie`` tells them apart and spreads
     a range that one key overfills over several tasks. ``key`` and ``tie``
     are whole numbers, null counts as 0, as does a null size. An empty table
     gives no rows. Columns named ``shard`` and ``slot`` are replaced.
@@ -80,7 +83,9 @@ def shard(docs: DataFrame, shards: int, size: Column, key: Column, tie: Column,
     placed = (dealt.join(F.broadcast(_offsets(sums)), ["range", "piece"])
               .withColumn("_at", F.col("bytes_before") + F.sum("size").over(here.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
               .withColumn("_nth", F.col("rows_before") + F.row_number().over(here) - 1))
-    cut = placed.withColumn("shard", F.least(F.floor(F.col("_at") * shards / total), F.lit(shards - 1)).cast("int")).checkpoint()
+    alike = Window.partitionBy("range", "piece", "key")
+    middle = F.when(F.sum("size").over(alike) <= TOGETHER * total / shards, (F.min("_at").over(alike) + F.max("_at").over(alike)) / 2).otherwise(F.col("_at"))
+    cut = placed.withColumn("_middle", middle).withColumn("shard", F.least(F.floor(F.col("_middle") * shards / total), F.lit(shards - 1)).cast("int")).checkpoint()
     first = cut.groupBy("shard").agg(F.min("_nth").alias("_first"))
     return cut.join(F.broadcast(first), "shard").select(
         *[F.col(f"row.{c}").alias(c) for c in docs.columns if c not in ("shard", "slot")],
