@@ -169,7 +169,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` without near duplicates: of each group the row with the smallest id stays.
 
     Columns are unchanged. Rows that repeat an id are copies: one of them stays.
+    Of rows without an id, only those with equal texts are copies. An empty
+    table gives no rows.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     first = groups.select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["_kept"]), "left_semi").dropDuplicates([id_col])
+    kept = docs.join(first, docs[id_col].eqNullSafe(first["_kept"]), "left_semi")
+    return kept.withColumn("_copy", F.when(F.col(id_col).isNull(), F.xxhash64(text_col))).dropDuplicates([id_col, "_copy"]).drop("_copy")
