@@ -107,17 +107,15 @@ class Model:
         return 1 / (1 + np.exp(-self.combined.score(views)))
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 4, confident: float = 0.97,
+def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, aside: np.ndarray, rounds: int = 4, confident: float = 0.97,
              share: float = 0.1) -> Model:
     """Learn from rows with ``labels`` 0 or 1, and from the others (-1) by exchange.
 
-    A quarter of the labelled rows is set aside to calibrate and combine the
-    views. In each round a view gives the other its surest rows, ``share`` of
+    The labelled rows set ``aside`` calibrate and combine the views. In each round a view gives the other its surest rows, ``share`` of
     the unlabelled ones at most and only those over ``confident``. Without
     both classes there is nothing to learn: every row then scores 1.
     """
-    known = np.flatnonzero(labels >= 0)
-    held, train = known[::4], np.setdiff1d(known, known[::4])
+    held, train = np.flatnonzero((labels >= 0) & aside), np.flatnonzero((labels >= 0) & ~aside)
     if min(len(np.unique(labels[held])), len(np.unique(labels[train]))) < 2:
         return Model()
     views = (text, metadata)
@@ -176,7 +174,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", sample: int = SAMPLE, wording: bool = False) -> Model:
     """Learn from at most ``sample`` labelled and about as many unlabelled documents, drawn by a hash of the id.
 
-    With ``wording`` the text view also sees the words that tell the classes apart.
+    A quarter of the labelled ones is set aside to calibrate. With ``wording``
+    the text view also sees the words that tell the classes apart in the others.
     """
     known = (labels.filter(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id"))
              .agg(F.min(label_col).cast("int").alias("_label")).orderBy(F.xxhash64("_id")).limit(sample))
@@ -184,7 +183,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     unknown = (ids.join(labels.select(F.col(id_col).alias("_id")), "_id", "left_anti")
                .orderBy(F.xxhash64("_id")).limit(sample).withColumn("_label", F.lit(-1)))
 
-    words = telling_words(docs.join(F.broadcast(known), docs[id_col] == F.col("_id")).select(
+    aside = F.pmod(F.xxhash64("_id", F.lit("aside")), F.lit(4)) == 0
+    words = telling_words(docs.join(F.broadcast(known.filter(~aside)), docs[id_col] == F.col("_id")).select(
         docs[text_col].alias("text"), F.col("_label").alias("label"))) if wording else {}
 
     @F.pandas_udf("array<double>")
@@ -193,13 +193,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     # Both parts are bounded by the sample, so they can be sent to every task.
     drawn = docs.join(F.broadcast(known.unionByName(unknown)), docs[id_col] == F.col("_id"))
-    rows = drawn.select("_id", "_label", docs["lang"].alias("_lang"), docs["source"].alias("_source"),
+    rows = drawn.select("_id", "_label", aside.alias("_aside"), docs["lang"].alias("_lang"), docs["source"].alias("_source"),
                         F.coalesce(F.length(docs[text_col]), F.lit(0)).alias("_length"), features(docs[text_col]).alias("_text")).toPandas()
     if rows.empty:
         return Model()
     rows = rows.sort_values("_id", kind="stable")
     model = co_train(np.stack(rows["_text"].to_numpy()), _metadata_view(rows["_lang"], rows["_source"], rows["_length"]),
-                     rows["_label"].to_numpy())
+                     rows["_label"].to_numpy(), rows["_aside"].to_numpy())
     return replace(model, words=words)
 
 
