@@ -23,10 +23,9 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.bpe import ADDED, SPLIT
 from shoplens.session import ensure_checkpoint_dir
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens each Python worker remembers.
 REMEMBERED = 500_000
 #: Steps the search for a better plan may take after the first plan.
@@ -53,7 +52,12 @@ class Words(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        """Token ids of ``text``. No token spans the start of a word, so words can be looked up one by one."""
+        """Token ids of ``text``, names of added tokens included."""
+        (name, number), = ADDED.items()
+        return number.to_bytes(4, "little").join(map(self.plain, text.split(name)))
+
+    def plain(self, text: str) -> bytes:
+        """Token ids of ``text`` without added tokens. No token spans the start of a word, so words can be looked up one by one."""
         first, *rest = text.split(" ")
         try:
             return self.tokens(first) + b"".join(map(self.__getitem__, rest))
