@@ -70,7 +70,7 @@ class Tokens:
         self.added = added
         self.names = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         by_id = {rank: token for token, rank in ranks.items()} | {n: name.encode() for name, n in added.items()}
-        self.bytes = pa.array([by_id.get(n, b"") for n in range(max(by_id) + 1)], pa.large_binary())
+        self.bytes = [by_id.get(n, b"") for n in range(max(by_id) + 1)]
         self.new, self.old, self.size, self.reused = {}, {}, 0, 0
 
     def _part(self, data: bytes) -> bytes:
@@ -119,7 +119,8 @@ def encode(text: Column, vocabulary: str, added: dict[str, int] | None = None) -
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    return ids(text)
+    # Spark would run a deterministic function again for each column made from its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: str, added: dict[str, int] | None = None) -> Column:
@@ -134,12 +135,10 @@ def decode(ids: Column, vocabulary: str, added: dict[str, int] | None = None) ->
         table = _tokens(vocabulary, names).bytes
         rows = []
         for row in lists:
-            if not row.is_valid:
-                rows.append(None)
-                continue
-            found = row.values.to_numpy(zero_copy_only=False)
-            known = (found >= 0) & (found < len(table))
-            rows.append(b"".join(table.take(pa.array(found[known])).to_pylist()).decode("utf-8", "replace"))
+            ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else None
+            if ids is not None and len(ids) and (ids.min() < 0 or ids.max() >= len(table)):
+                ids = ids[(ids >= 0) & (ids < len(table))]
+            rows.append(None if ids is None else b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace"))
         return pa.array(rows, pa.string())
 
     return text(ids)
