@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.functions.clock import day_start
 from shoplens.operators import quality, sales
-from shoplens.plans import export, maintenance as mt, summary, views, warehouse as whs
+from shoplens.plans import export, layout, maintenance as mt, summary, views, warehouse as whs
 from shoplens.session import run_dir, shared_dir
 from shoplens.sources import csv_io, feed
 from shoplens.sources.tables import SourceTables
@@ -109,6 +109,13 @@ def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sales.order_value_quantiles(spark.read.parquet(path))
 
 
+def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order history clustered by customer, product and time; report how few files a look-up opens."""
+    path = run_dir(spark, "clustered-orders")
+    layout.write_clustered(SourceTables(spark, folder).purchases, path)
+    return layout.files_touched(spark, path)
+
+
 def publish_bi_views(spark: SparkSession, folder: str, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
     """Publish the views, complete stale pending orders, then report what the views show."""
     wh = _load(spark, folder, [mt.FACT, mt.SENSOR_FACT, "dim_customers"])
