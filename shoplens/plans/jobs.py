@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.functions.clock import day_start
 from shoplens.operators import quality, sales
-from shoplens.plans import export, layout, maintenance as mt, summary, views, warehouse as whs
+from shoplens.plans import export, layout, maintenance as mt, repair, summary, views, warehouse as whs
 from shoplens.session import run_dir, shared_dir
 from shoplens.sources import csv_io, feed
 from shoplens.sources.tables import SourceTables
@@ -93,6 +93,16 @@ def upsert_purchase_feed(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(mt.FACT).select(*mt.PURCHASE_COLUMNS)
 
 
+def repair_faulty_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the tables ``loaded_<dataset>`` as a load left them, repair them from ``source_lines``; return the orders."""
+    wh, lines = whs.new_warehouse(spark), SourceTables(spark, folder).source_lines
+    for dataset, table in quality.AUDITED_TABLES.items():
+        source, partition_cols = schemas.STAR_SCHEMA[table]
+        whs.write_table(wh, table, spark.read.schema(schemas.SOURCE_SCHEMAS[source]).parquet(f"{folder}/loaded_{dataset}.parquet"), partition_cols)
+    repair.repair_load(wh, lines)
+    return wh.table(mt.FACT).select(*mt.PURCHASE_COLUMNS)
+
+
 def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary, apply the landed feed, then bring the stored summary up to date."""
     wh, landed = _load(spark, folder, [mt.FACT]), SourceTables(spark, folder).purchase_feed
@@ -246,6 +256,26 @@ SELECT transaction_id, customer_id, product_id, category, region, city, CAST(qua
 FROM last WHERE transaction_id NOT IN (SELECT transaction_id FROM purchases WHERE transaction_id IS NOT NULL)
 """
 
+_LINE_FIELDS = list(zip((f.name for f in schemas.PURCHASES.fields), (f.dataType.simpleString() for f in schemas.PURCHASES.fields)))
+_LINE_FORMS = {
+    "string": "f[{n}]",
+    "int": "CASE WHEN regexp_full_match(f[{n}], '-?[0-9]+') THEN TRY_CAST(f[{n}] AS INTEGER) END",
+    "double": "CASE WHEN regexp_full_match(f[{n}], '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(f[{n}] AS DOUBLE) END",
+    "timestamp": "CASE WHEN regexp_full_match(f[{n}], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                 "THEN TRY_CAST(f[{n}] || '+00' AS TIMESTAMPTZ) END",
+}
+
+#: After the repair the orders are what their source lines say.
+REPAIR_FAULTY_LOAD_SQL = f"""
+WITH split AS (
+  SELECT regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)', 1) AS raw
+  FROM source_lines WHERE dataset = 'transactions' AND line_no > 1 AND line <> ''),
+parts AS (
+  SELECT list_transform(raw, lambda x: nullif(CASE WHEN x[1] = '"' THEN regexp_replace(x[2:], '"("?)', '\\1', 'g') ELSE x END, '')) AS f
+  FROM split)
+SELECT {", ".join(_LINE_FORMS[kind].format(n=n) + f" AS {name}" for n, (name, kind) in enumerate(_LINE_FIELDS, 1))} FROM parts
+"""
+
 REFRESH_MONTHLY_SUMMARY_SQL = f"""
 WITH after AS ({UPSERT_PURCHASE_FEED_SQL}) {sales.MONTHLY_SUMMARY_SQL.replace("FROM purchases", "FROM after")}
 """

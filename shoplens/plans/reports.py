@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import baskets, customers, dashboard, enrich, history, quality, sales, sensors
+from shoplens.operators import baskets, customers, dashboard, enrich, history, quality, restocking, sales, sensors
 from shoplens.session import configure
 from shoplens.sources.tables import SourceTables
 
@@ -305,3 +305,8 @@ def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequent_baskets(_tables(spark, folder).order_lines)
+
+
+def plan_restocking(spark: SparkSession, folder: str, month: str = "2024-12-01") -> DataFrame:
+    t = _tables(spark, folder)
+    return restocking.plan_restocking(t.purchases, t.products, month)

@@ -54,6 +54,9 @@ ORDER_LINES = _struct(
     ("order_id", L), ("line_no", I), ("customer_id", S), ("product_id", S), ("quantity", I),
     ("unit_price", D), ("total_amount", D), ("status", S), ("ts", TS))
 
+#: Source files of one load, one row per line.
+SOURCE_LINES = _struct(("source_file", S), ("line_no", L), ("dataset", S), ("line", S))
+
 #: Source table name -> schema.
 SOURCE_SCHEMAS = {
     "customers": CUSTOMERS,
@@ -63,6 +66,7 @@ SOURCE_SCHEMAS = {
     "load_marks": LOAD_MARKS,
     "purchase_feed": PURCHASE_FEED,
     "order_lines": ORDER_LINES,
+    "source_lines": SOURCE_LINES,
 }
 
 #: Loaded warehouse tables: name, source, partition columns (in order).

@@ -61,3 +61,7 @@ class SourceTables:
     @property
     def order_lines(self) -> DataFrame:
         return self.table("order_lines")
+
+    @property
+    def source_lines(self) -> DataFrame:
+        return self.table("source_lines")

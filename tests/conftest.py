@@ -34,7 +34,7 @@ def root() -> str:
     return data_root()
 
 
-SOURCE_NAMES = ["customers", "products", "purchases", "sensor_events", "load_marks", "purchase_feed", "order_lines"]
+SOURCE_NAMES = ["customers", "products", "purchases", "sensor_events", "load_marks", "purchase_feed", "order_lines", "source_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
