@@ -3,9 +3,11 @@
 For each sensor the stream keeps the readings that a late one could still come
 between, and the incident that is open before them. Each batch compares the
 incidents of the sensor before and after its readings and reports what changed:
-a late reading can lengthen an incident, join two or split one. What is older
-than the watermark is settled and leaves the state; a timer does so for sensors
-that fall silent.
+a late reading can lengthen an incident, join two or split one. What no reading
+can change any more is settled and leaves the state: all that is older than the
+watermark, or than the sensor's own newest reading by the same delay. So also
+the batch that reads a long history leaves a day of it. A timer settles the rest
+for sensors that fall silent.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from shoplens.session import configure, run_dir
 from shoplens.streaming import changelog
 from shoplens.streaming.sources import read_table_stream
 
-#: A little over a day, since a reading exactly a day late still counts.
-DELAY = "86401 seconds"
+#: Seconds that a reading may be late: a little over a day, since one exactly a day late still counts.
+DELAY = 86_401
 #: An incident in the state and in reports; times are microseconds.
 INCIDENT = ["first_event_id", "sensor_type", "warehouse_id", "started_at", "ended_at", "readings", "cleared_at"]
 CHANGES = ("sensor_id string, first_event_id string, sensor_type string, warehouse_id string, started_at long, "
@@ -73,10 +75,11 @@ def update_sensor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         report.insert(0, "sensor_id", key[0])
         yield report
 
-    watermark = state.getCurrentWatermarkMs() * 1000
-    old = sum(r[0] <= watermark for r in ordered)
+    # The next batch's watermark is at least what this sensor's newest reading makes it.
+    final = max([state.getCurrentWatermarkMs() * 1000, *(r[0] - DELAY * 1_000_000 for r in ordered[-1:])])
+    old = sum(r[0] <= final for r in ordered)
     if old:
-        running, settled = follow(running, ordered[:old])[1], watermark
+        running, settled = follow(running, ordered[:old])[1], final
     if old == len(ordered) and not running:
         if state.exists:
             state.remove()
@@ -86,9 +89,9 @@ def update_sensor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         state.setTimeoutTimestamp(ordered[-1][0] // 1000 + 1)
 
 
-def incident_changes(readings: DataFrame, delay: str = DELAY) -> DataFrame:
+def incident_changes(readings: DataFrame) -> DataFrame:
     """Incidents of a stream of readings whenever they change; ``withdrawn`` ones are no incidents any more."""
-    usable = (readings.filter("sensor_id is not null and ts is not null").withWatermark("ts", delay)
+    usable = (readings.filter("sensor_id is not null and ts is not null").withWatermark("ts", f"{DELAY} seconds")
               .select("sensor_id", "ts", F.unix_micros("ts").alias("at"), "event_id",
                       F.coalesce("is_alert", F.lit(False)).alias("is_alert"), "sensor_type", "warehouse_id"))
     return usable.groupBy("sensor_id").applyInPandasWithState(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 
+import pandas as pd
 import pytest
 
 from shoplens import schemas
@@ -55,6 +57,36 @@ def test_readings_over_a_day_late_may_be_dropped(spark, tmp_path):
     assert got == {"A": (1, T + dt.timedelta(minutes=10)), "C": (1, T + dt.timedelta(minutes=4000)), "F": (1, None)}
 
 
+class _State:
+    """Stands in for the state of one sensor before any watermark is known."""
+
+    exists = False
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+    def update(self, kept):
+        self.exists, self.get = True, kept
+
+
+def test_a_long_history_in_one_batch_leaves_a_day_in_the_state():
+    # Made-up readings of a month, one a minute, with an alert that began ten days ago and goes on.
+    minutes = range(30 * 24 * 60)
+    batch = pd.DataFrame({"at": [m * 60_000_000 for m in minutes], "event_id": [f"E{m:06}" for m in minutes],
+                          "is_alert": [m >= 20 * 24 * 60 for m in minutes], "sensor_type": "CO2", "warehouse_id": "W"})
+    state = _State()
+    first = pd.concat(incidents.update_sensor(("S",), iter([batch[::-1]]), state))
+    running, kept, _ = json.loads(state.get[0])
+    assert len(kept) == 24 * 60 + 1 and running[0] == "E028800"
+    late = batch[-3:].assign(at=batch["at"].iloc[-1] + 60_000_000, event_id=["F1", "F2", "F3"], is_alert=[True, True, False])
+    second = pd.concat(incidents.update_sensor(("S",), iter([late, batch[:5], batch[-5:]]), state))
+    assert first["readings"].tolist() == [10 * 24 * 60] and second["readings"].tolist() == [10 * 24 * 60 + 2]
+    assert second["cleared_at"].tolist() == [late["at"].iloc[0]]
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_orders_near_alerts_equal_the_report(spark, root, data):
     folder = os.path.join(root, data)
