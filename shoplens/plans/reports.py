@@ -303,6 +303,10 @@ def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.sensor_drift(_tables(spark, folder).sensor_events)
 
 
+def sensor_outages(spark: SparkSession, folder: str, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
+    return sensors.sensor_outages(_tables(spark, folder).sensor_events, as_of)
+
+
 def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequent_baskets(_tables(spark, folder).order_lines)
 
