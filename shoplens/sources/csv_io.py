@@ -3,8 +3,8 @@
 Staging binds fields by position to declared columns (a header line is
 skipped, not trusted), so a file whose header says ``timestamp, year …``
 lands in ``ts, yr …``. An unparsable number becomes null rather than
-failing the load. Exports write a folder of UTF-8 files with a header line,
-one per task, that the staging scan reads back unchanged.
+failing the load. Exports write a folder of UTF-8 files with a header line
+and a bounded number of rows, that the staging scan reads back unchanged.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from shoplens import schemas
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Rows of an exported file. Values may hold line breaks, so one task reads a file whole.
+ROWS_PER_FILE = 250_000
 
 #: Options that make text survive a write and a read unchanged: no trimming
 #: of leading or trailing spaces, and values with commas, quotes or line
@@ -55,9 +57,10 @@ def csv_staging_scan(spark: SparkSession, path: str, entity: str,
             .csv(path))
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV files with a header line into a new folder."""
-    df.write.options(**_ROUND_TRIP).mode("errorifexists").csv(path)
+def csv_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as UTF-8 CSV files with a header line and up to ``rows_per_file`` rows into a new folder."""
+    (df.write.options(**_ROUND_TRIP).option("maxRecordsPerFile", rows_per_file)
+     .mode("errorifexists").csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

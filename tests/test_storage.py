@@ -80,3 +80,11 @@ def test_csv_export_quotes_the_standard_way(spark, tmp_path):
     assert '"a,b"' in text and '"say ""hi"""' in text
     back = csv_io.read_csv_export(spark, path, df.schema).collect()
     assert [tuple(r) for r in back] == [("a,b", 'say "hi"', "two\nlines", " pad ", None)]
+
+
+def test_a_large_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    path = str(tmp_path / "many")
+    df = spark.range(0, 25, 1, 1).select("id", F.concat(F.lit("a\n"), F.col("id").cast("string")).alias("text"))
+    csv_io.csv_export(df, path, rows_per_file=10)
+    assert len(list((tmp_path / "many").glob("part-*"))) == 3
+    assert sorted(csv_io.read_csv_export(spark, path, df.schema).collect()) == df.collect()
