@@ -17,6 +17,8 @@ from shoplens.functions import measures as m
 
 #: Parts into which products with equally many buyers are dealt to be numbered.
 PARTS = 64
+#: Orders for each task that looks for frequent sets.
+ORDERS_PER_TREE = 5_000
 
 
 def basket_summary(lines: DataFrame) -> DataFrame:
@@ -163,13 +165,15 @@ def frequent_baskets(lines: DataFrame, min_orders: int = 5, min_products: int =
     """Sets of ``min_products`` or more products that at least ``min_orders`` completed orders hold in full.
 
     Found with frequent-pattern trees, of which each task grows those of some
-    products. Sets and orders may have any size.
+    products. The more orders, the more tasks share them, so that the trees of
+    one stay small. Sets and orders may have any size.
     """
     held = basket_products(lines)
     # Products that are rare on their own are in no frequent set.
     common = held.groupBy("product_id").agg(m.rows().alias("_orders")).filter(F.col("_orders") >= min_orders)
     baskets = (held.join(common, "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
                .filter(F.size("items") >= min_products).select("items"))
-    share = (min_orders - 0.5) / max(baskets.count(), min_orders)
-    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    orders = baskets.count()
+    share, parts = (min_orders - 0.5) / max(orders, min_orders), orders // ORDERS_PER_TREE + 8
+    found = FPGrowth(itemsCol="items", minSupport=share, numPartitions=parts).fit(baskets.repartition(parts)).freqItemsets
     return found.filter(F.size("items") >= min_products).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))

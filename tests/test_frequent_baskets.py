@@ -46,3 +46,14 @@ def test_listed_sets_are_held_by_that_many_orders(spark, root, data):
     triples = {(a, b, c): n for a, b, both in pairs if len(both) >= 5 for c in held if c > b and (n := len(both & held[c])) >= 5}
     assert {s: n for s, n in found.items() if len(s) == 3} == triples
     assert all(n == len(set.intersection(*map(held.get, s))) >= 5 for s, n in found.items())
+
+
+def test_more_orders_are_shared_by_more_tasks(spark, monkeypatch):
+    parts, grow = [], baskets.FPGrowth
+    monkeypatch.setattr(baskets, "FPGrowth", lambda **params: parts.append(params["numPartitions"]) or grow(**params))
+    monkeypatch.setattr(baskets, "ORDERS_PER_TREE", 4)
+    for orders in (8, 80):
+        rows = [(order, line, "C", f"P{line}", 1, 1.0, 1.0, "Completed", dt.datetime(2024, 1, 1)) for order in range(orders) for line in range(3)]
+        found = baskets.frequent_baskets(spark.createDataFrame(rows, schemas.ORDER_LINES)).collect()
+        assert [(r.products, r.orders) for r in found] == [(["P0", "P1", "P2"], orders)]
+    assert parts[1] - parts[0] == 18
