@@ -45,6 +45,19 @@ def test_only_stale_pending_rows_are_completed(spark):
     assert mt.complete_stale_rows(wh) == 0
 
 
+def test_an_update_keeps_no_second_copy_of_the_rows(spark, monkeypatch):
+    staged, stage = [], whs.stage
+    monkeypatch.setattr(whs, "stage", lambda wh, df, purpose: staged.append(df.columns) or stage(wh, df, purpose))
+    old = dt.datetime(2024, 12, 1)
+    rows = [order(spark, "A", status="Pending", ts=old), order(spark, "A", status=None, ts=old), order(spark, "A", status="Completed", ts=old),
+            order(spark, None, status="Pending", ts=old), order(spark, "B", status="Refunded", ts=old), order(spark, "B", status="Completed", ts=old)]
+    wh = loaded(spark, rows)
+    assert mt.complete_stale_pending(wh) == 1
+    assert sorted(((r.transaction_id or "", r.status) for r in wh.table(mt.FACT).collect())) == [
+        ("", "Pending"), ("A", "Completed"), ("A", "Completed"), ("A", "Completed"), ("B", "Completed"), ("B", "Refunded")]
+    assert staged and not any("total_amount" in columns for columns in staged)
+
+
 def test_a_stopped_first_load_gets_its_mark(spark, monkeypatch):
     wh = loaded(spark, [order(spark, "A")])
     feed = feed_of(spark, [order(spark, "N", ts="2024-12-30 10:00:00")])
