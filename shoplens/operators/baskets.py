@@ -7,8 +7,10 @@ therefore paired within orders, never within a customer's whole history.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as q
@@ -19,6 +21,8 @@ from shoplens.functions import measures as m
 PARTS = 64
 #: Orders for each task that looks for frequent sets.
 ORDERS_PER_TREE = 5_000
+#: Products of customers, and pairs of products bought together, that a task holds to recommend from.
+BOUGHT_PER_TASK, PAIRS_PER_TASK = 500_000, 10_000_000
 
 
 def basket_summary(lines: DataFrame) -> DataFrame:
@@ -121,37 +125,101 @@ def recommend_products(lines: DataFrame, before: str = "2024-12-01 00:00:00", n:
     past = (m.completed(lines).filter(F.col("ts") < F.lit(before).cast("timestamp"))
             .filter("customer_id is not null and product_id is not null"))
     bought = past.select("customer_id", "product_id").distinct()
-    buyers = bought.groupBy("product_id").agg(m.rows().alias("_buyers"))
+    numbered = _numbered(bought.groupBy("product_id").agg(m.rows().alias("_buyers")))
+    goods = numbered.select("product_id", F.col("_number").cast("int").alias("_number"),
+                            F.pow(F.col("_buyers").cast("double"), F.lit(-damping)).alias("_weight"))
+    related = _most_related(bought, basket_products(past), goods, n)
 
-    alike = (companions(basket_products(past)).join(buyers, "product_id")
-             .join(buyers.select(F.col("product_id").alias("companion_id"), F.col("_buyers").alias("_others")), "companion_id")
-             .select("product_id", "companion_id",
-                     (F.col("orders_together") / F.pow(F.col("_buyers").cast("double") * F.col("_others"), F.lit(damping))).alias("_strength")))
-    related = (bought.join(alike, "product_id").groupBy("customer_id", F.col("companion_id").alias("product_id"))
-               .agg(F.sum("_strength").alias("score")).join(bought, ["customer_id", "product_id"], "left_anti"))
-
-    candidates = related.unionByName(_missing_best_sellers(bought, buyers, n).withColumn("score", F.lit(0.0)))
+    candidates = related.unionByName(_missing_best_sellers(bought, numbered, n).withColumn("score", F.lit(0.0)))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (candidates.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
             .select("customer_id", "rank", "product_id", "score"))
 
 
-def _missing_best_sellers(bought: DataFrame, buyers: DataFrame, n: int) -> DataFrame:
-    """The ``n`` products with most buyers that each customer lacks.
+def _most_related(bought: DataFrame, baskets: DataFrame, goods: DataFrame, n: int) -> DataFrame:
+    """The best related products that each customer lacks, ``n`` of them or somewhat more, with their scores.
 
-    Products are numbered by their buyers: within groups of products with as
-    many buyers first, and then by the sizes of the groups before. If the i-th of a customer's products has number r, the customer
-    lacks r - i better ones; so the k-th product they lack has the number k
-    plus the count of their products that lack fewer than k.
+    A customer has far more related products than are wanted. So each task
+    takes some customers and some products with all their companions, adds up
+    the scores in memory and passes on the best ones only.
+    """
+    numbers = goods.select("product_id", "_number")
+    size = baskets.groupBy("order_id").agg(m.rows().alias("_n")).agg(F.sum(F.col("_n") * F.col("_n")).alias("pairs"), F.sum("_n").alias("bought")).first()
+    groups, blocks = (size["bought"] or 0) // BOUGHT_PER_TASK + 8, (size["pairs"] or 0) // PAIRS_PER_TASK + 1
+
+    pairs = companions(baskets.join(numbers, "product_id").select("order_id", F.col("_number").alias("product_id")))
+    offered = (pairs.groupBy(F.col("companion_id").alias("_number")).agg(F.collect_list(F.struct("product_id", "orders_together")).alias("_with"))
+               .join(goods, "_number")
+               .select("product_id", "_number", "_weight", F.col("_with.product_id").alias("_companions"),
+                       F.col("_with.orders_together").cast("array<int>").alias("_together"),
+                       F.pmod(F.xxhash64("product_id"), F.lit(blocks)).alias("_block"), _each(groups).alias("_group")))
+    customers = (bought.join(goods, "product_id").groupBy("customer_id").agg(F.collect_list(F.struct("_number", "_weight")).alias("_has"))
+                 .select("customer_id", F.col("_has._number").alias("_numbers"), F.col("_has._weight").alias("_weights"),
+                         F.pmod(F.xxhash64("customer_id"), F.lit(groups)).alias("_group"), _each(blocks).alias("_block")))
+    return (customers.groupBy("_group", "_block").cogroup(offered.groupBy("_group", "_block"))
+            .applyInPandas(lambda people, products: _best_scores(people, products, n), "customer_id string, product_id string, score double"))
+
+
+def _each(count: int) -> Column:
+    """A row for each number from 0 to ``count`` - 1."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+
+def _best_scores(people: pd.DataFrame, products: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` of ``products`` with the highest scores for each of ``people``, without those that they have."""
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    if len(people) and len(products):
+        products = products.sort_values("product_id", ignore_index=True)  # the first of equal ones is the better
+        sizes = products["_companions"].map(len).to_numpy()
+        companion, place = np.concatenate(products["_companions"].to_numpy()), np.repeat(np.arange(len(products)), sizes)
+        strength = np.concatenate(products["_together"].to_numpy()) * np.repeat(products["_weight"].to_numpy(), sizes)
+        order = np.argsort(companion, kind="stable")
+        companion, place, strength = companion[order], place[order], strength[order]
+        at = np.argsort(products["_number"].to_numpy())
+        number = products["_number"].to_numpy()[at]
+        for numbers, weights in zip(people["_numbers"], people["_weights"]):
+            first = np.searchsorted(companion, numbers)
+            many = np.searchsorted(companion, numbers, "right") - first
+            rows = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+            scores = np.bincount(place[rows], strength[rows] * np.repeat(weights, many), len(products))
+            own = np.minimum(np.searchsorted(number, numbers), len(number) - 1)
+            scores[at[own[number[own] == numbers]]] = 0
+            best = np.flatnonzero(scores)
+            if len(best) > n:
+                best = best[scores[best] >= np.partition(scores[best], -n)[-n]]
+            best = best[np.argsort(-scores[best], kind="stable")[:n]]
+            found.append((best, scores[best]))
+    best, scores = zip(*found) if found else ([np.zeros(0, int)], [np.zeros(0)])
+    customer = np.repeat(np.arange(len(best)), [len(one) for one in best])
+    # Plain objects, as Spark can't take an empty column of pandas' own text type.
+    return pd.DataFrame({"customer_id": pd.Series(people["customer_id"].to_numpy(object)[customer], dtype=object),
+                         "product_id": pd.Series(products["product_id"].to_numpy(object)[np.concatenate(best)], dtype=object),
+                         "score": np.concatenate(scores)})
+
+
+def _numbered(buyers: DataFrame) -> DataFrame:
+    """``buyers`` with the ``_number`` of each product, from 1 for the one with most buyers.
+
+    Products are numbered within groups of products with as many buyers
+    first, and then by the sizes of the groups before.
     """
     # Most products of a long tail share a few numbers of buyers, so a group is a part of these only.
     group = ["_buyers", "_part"]
     parted = buyers.withColumn("_part", F.pmod(F.xxhash64("product_id"), F.lit(PARTS)))
     before = Window.orderBy(F.desc("_buyers"), "_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parted.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    numbered = parted.join(starts, group).select("product_id", (F.col("_start") + F.row_number().over(
+    return parted.join(starts, group).select("product_id", "_buyers", (F.col("_start") + F.row_number().over(
         Window.partitionBy(*group).orderBy("product_id"))).alias("_number"))
+
+
+def _missing_best_sellers(bought: DataFrame, numbered: DataFrame, n: int) -> DataFrame:
+    """The ``n`` products with most buyers that each customer lacks.
+
+    If the i-th of a customer's products has number r, the customer lacks
+    r - i better ones; so the k-th product they lack has the number k plus the
+    count of their products that lack fewer than k.
+    """
     own = Window.partitionBy("customer_id").orderBy("_number")
     lacking = (bought.join(numbered, "product_id")
                .select("customer_id", (F.col("_number") - F.row_number().over(own)).alias("_better")))

@@ -54,6 +54,24 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, produc
     assert all(count == products for count in had.values())
 
 
+def test_recommendations_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BOUGHT_PER_TASK", 100)
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 200)
+    orders = [(f"C{n % 17}", {f"P{n * k % 23:02}" for k in (1, 3, 7)}) for n in range(1, 60)]
+    rows = [(n, line, customer, product, 1, 1.0, 1.0, "Completed", DAY) for n, (customer, held) in enumerate(orders) for line, product in enumerate(held)]
+    had, buyers, want = {}, {}, {}
+    for customer, held in orders:
+        had.setdefault(customer, set()).update(held)
+    for product in set().union(*had.values()):
+        buyers[product] = sum(product in held for held in had.values())
+    for customer, own in had.items():
+        scores = {p: sum((buyers[p] * buyers[q]) ** -0.2 * sum({p, q} <= held for _, held in orders) for q in own) for p in set(buyers) - own}
+        want[customer] = sorted(scores.values(), reverse=True)[:3]
+    found = baskets.recommend_products(spark.createDataFrame(rows, schemas.ORDER_LINES), n=3).orderBy("customer_id", "rank").collect()
+    assert {customer: pytest.approx(scores) for customer, scores in want.items()} == {c: [r.score for r in found if r.customer_id == c] for c in want}
+    assert not any(r.product_id in had[r.customer_id] for r in found)
+
+
 def test_best_sellers_fill_up_recommendations(spark):
     rows = [(n, 1, f"C{n % 7}", f"P{n % 5}", 1, 1.0, 1.0, "Completed", DAY) for n in range(12)]
     lines = spark.createDataFrame(rows + [(99, 1, "C9", f"P{n}", 1, 1.0, 1.0, "Completed", DAY) for n in range(5)], schemas.ORDER_LINES)
