@@ -58,6 +58,21 @@ def test_an_update_keeps_no_second_copy_of_the_rows(spark, monkeypatch):
     assert staged and not any("total_amount" in columns for columns in staged)
 
 
+@pytest.mark.parametrize("few", [200_000, 0])
+def test_an_update_shuffles_rows_only_for_many_keys(spark, monkeypatch, few):
+    old = dt.datetime(2024, 12, 1)
+    rows = [order(spark, f"{n}", status="Pending" if n % 3 else "Refunded", ts=old, mn=n % 4 + 1) for n in range(40)]
+    wh = loaded(spark, [*rows, order(spark, "1", status="Refunded", mn=9), order(spark, None, status="Pending", ts=old, mn=8)])
+    shuffled, clustered = [], whs.clustered
+    monkeypatch.setattr(whs, "clustered", lambda df, columns: shuffled.append(columns) or clustered(df, columns))
+    monkeypatch.setattr(mt, "FEW_KEYS", few)
+    assert mt.complete_stale_pending(wh) == 5 and len(shuffled) == (few == 0)
+    got = {(r.transaction_id, r.mn): r.status for r in wh.table(mt.FACT).collect()}
+    assert got == {(f"{n}", n % 4 + 1): "Completed" if n % 3 else "Refunded" for n in range(40)} | {("1", 9): "Completed", (None, 8): "Pending"}
+    files = [f for f in wh.table(mt.FACT).inputFiles()]
+    assert len(files) == 6
+
+
 def test_a_stopped_first_load_gets_its_mark(spark, monkeypatch):
     wh = loaded(spark, [order(spark, "A")])
     feed = feed_of(spark, [order(spark, "N", ts="2024-12-30 10:00:00")])
