@@ -73,6 +73,25 @@ def test_an_update_shuffles_rows_only_for_many_keys(spark, monkeypatch, few):
     assert len(files) == 6
 
 
+@pytest.mark.parametrize("few", [200_000, 0])
+def test_a_feed_moves_only_its_new_orders(spark, monkeypatch, few):
+    old = [order(spark, f"{n}", mn=n % 4 + 1) for n in range(12)]
+    old += [order(spark, "1", mn=9, status=None), order(spark, "1", mn=9, status=None), order(spark, None, mn=8), order(spark, "2", region=None)]
+    wh = loaded(spark, old)
+    sent = {"1": "Refunded", "2": None, "3": "Completed", "N": "Pending"}
+    # Made-up lines, the first of which a later one of the same order replaces.
+    feed = feed_of(spark, [order(spark, k, status=v, mn=7, ts="2024-07-01 09:00:00") for k, v in [("1", "Pending"), *sent.items()]])
+    shuffled, clustered = [], whs.clustered
+    monkeypatch.setattr(whs, "clustered", lambda df, columns: shuffled.append(df.count()) or clustered(df, columns))
+    monkeypatch.setattr(mt, "FEW_KEYS", few)
+    want = [(*r[:12], sent.get(r[0], r[12]), *r[13:]) for r in old] + [order(spark, "N", status="Pending", mn=7, ts=dt.datetime(2024, 7, 1, 9))]
+    mt.upsert_feed(wh, feed)
+    assert (shuffled == [1]) == (few > 0)
+    mt.upsert_feed(wh, feed)
+    got = wh.table(mt.FACT).select(*mt.PURCHASE_COLUMNS)
+    assert got.exceptAll(spark.createDataFrame(want, schemas.PURCHASES)).isEmpty() and got.count() == len(want)
+
+
 def test_a_stopped_first_load_gets_its_mark(spark, monkeypatch):
     wh = loaded(spark, [order(spark, "A")])
     feed = feed_of(spark, [order(spark, "N", ts="2024-12-30 10:00:00")])
