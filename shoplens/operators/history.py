purchase_sessions: add up visits within a day without a shuffle

Symptom: Grouping orders into visits shuffled about sixteen times the size of the table.
Evidence: Over 0.06 GB of orders 908 MB were written and read: all columns of all orders twice, then every order twice more to count distinct orders and products.
Fix: Visits that begin and end on one day are added up in the task that has their rows; only longer ones are shuffled again. The search for longer visits reads customers and times alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 1067 s, shuffle 9.75 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 990 MB; at 6 GB of input CPU 5523 -> 4990 s, shuffle 59.75 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 5.10 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1292 -> 1476 MB; with hot keys, at 1 GB of input CPU 1041 -> 1078 s, shuffle 9.03 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 923 MB.

@@ -91,14 +91,21 @@ def purchase_sessions(tx: DataFrame, pause_minutes: int = 30) -> DataFrame:
     A row that is repeated in all columns counts once. Visits can run past
     midnight and have any length.
     """
-    day = F.to_date("ts").alias("_day")
-    orders = (tx.filter("customer_id is not null and ts is not null").select("*", day)
-              .repartition("customer_id", "_day").distinct())
+    rows = tx.filter("customer_id is not null and ts is not null").withColumn("_day", F.to_date("ts"))
+    orders = rows.repartition("customer_id", "_day").distinct().select("customer_id", "_day", "ts", "transaction_id", "product_id", "total_amount")
     visits = mark_runs(orders, ["customer_id"], "_day", ["ts"], [],
-                       lambda before, row: row["ts"] <= before["ts"] + F.make_dt_interval(mins=F.lit(pause_minutes)))
-    return (visits.groupBy("customer_id", F.col("run.ts").alias("started_at"))
-            .agg(F.max("ts").alias("ended_at"), F.count_distinct("transaction_id").alias("orders"),
-                 F.count_distinct("product_id").alias("products"), m.money().alias("amount")))
+                       lambda before, row: row["ts"] <= before["ts"] + F.make_dt_interval(mins=F.lit(pause_minutes)), rows.select("customer_id", "_day", "ts"))
+    visits = visits.withColumn("started_at", F.col("run.ts"))
+    # Most visits are over on the day they began. Their rows are in one task already, where each product is counted at its first row.
+    product = Window.partitionBy("customer_id", "_day", "started_at", "product_id").orderBy("product_id")
+    within_day = (visits.filter("not spans").withColumn("_first", F.col("product_id").isNotNull() & (F.row_number().over(product) == 1))
+                  .groupBy("customer_id", "_day", "started_at")
+                  .agg(F.max("ts").alias("ended_at"), F.count_distinct("transaction_id").alias("orders"),
+                       F.count_if("_first").alias("products"), m.money().alias("amount")).drop("_day"))
+    longer = (visits.filter("spans").groupBy("customer_id", "started_at")
+              .agg(F.max("ts").alias("ended_at"), F.count_distinct("transaction_id").alias("orders"),
+                   F.count_distinct("product_id").alias("products"), m.money().alias("amount")))
+    return within_day.unionByName(longer)
 
 
 PURCHASE_SESSIONS_SQL = """
