@@ -59,14 +59,16 @@ def customer_region_history(tx: DataFrame) -> DataFrame:
     another. Coming back to an earlier address starts a new period.
     """
     order = ["ts", "transaction_id", "region", "city"]
-    # Copies of an order share customer and day, so one shuffle serves both the copies and the runs.
-    moves = (tx.select("customer_id", *order).dropna().withColumn("_day", F.to_date("ts"))
+    # Copies of an order share customer and day, so one shuffle serves the copies, the runs and what joins runs over days.
+    # For the last of these, the filter names all that the join would else ask of one of its sides only.
+    moves = (tx.select("customer_id", *order).dropna().withColumn("_day", F.to_date("ts")).filter("customer_id is not null and _day is not null")
              .repartition("customer_id", "_day").distinct())
-    runs = mark_runs(moves, ["customer_id"], "_day", order, [],
+    runs = mark_runs(moves, ["customer_id"], "_day", order, ["region", "city"],
                      lambda before, row: (before["region"] == row["region"]) & (before["city"] == row["city"]))
-    return (runs.groupBy("customer_id", "region", "city", "run")
-            .agg(F.max("next_run.ts").alias("valid_to"), F.count_distinct("transaction_id").alias("orders"))
-            .select("customer_id", "region", "city", F.col("run.ts").alias("valid_from"), "valid_to", "orders"))
+    # The first row of a run has the address of all its rows.
+    return (runs.groupBy("customer_id", "run")
+            .agg(F.max("next_run").alias("valid_to"), F.count_distinct("transaction_id").alias("orders"))
+            .select("customer_id", "run.region", "run.city", F.col("run.ts").alias("valid_from"), "valid_to", "orders"))
 
 
 CUSTOMER_REGION_HISTORY_SQL = """
@@ -93,7 +95,7 @@ def purchase_sessions(tx: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """
     rows = tx.filter("customer_id is not null and ts is not null").withColumn("_day", F.to_date("ts"))
     orders = rows.repartition("customer_id", "_day").distinct().select("customer_id", "_day", "ts", "transaction_id", "product_id", "total_amount")
-    visits = mark_runs(orders, ["customer_id"], "_day", ["ts"], [],
+    visits = mark_runs(orders, ["customer_id"], "_day", ["ts"], ["ts"],
                        lambda before, row: row["ts"] <= before["ts"] + F.make_dt_interval(mins=F.lit(pause_minutes)), rows.select("customer_id", "_day", "ts"))
     visits = visits.withColumn("started_at", F.col("run.ts"))
     # Most visits are over on the day they began. Their rows are in one task already, where each product is counted at its first row.
